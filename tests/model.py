@@ -80,3 +80,75 @@ def replay(events, product_ids):
         for pid, qty in cart.items():
             carts[(session, pid)] = qty
     return carts, checkouts
+
+
+MAX_PHOTO = 5_242_880
+
+
+def _usable(token):
+    return token if token not in (None, "") else None
+
+
+def _lower(s):
+    return None if s is None else s.lower()
+
+
+def replay_accounts(users, requests):
+    """Apply account requests one at a time in seq order to a users list.
+
+    ``users`` are dicts with the users columns; ``requests`` dicts with the
+    account request columns. Returns (final users by id, sign-up outcomes).
+    """
+    table = {u["id"]: dict(u) for u in users}
+    outcomes = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        op = r["op"]
+        mismatch = r["password_digest"] is None or r["confirm_digest"] is None or r["password_digest"] != r["confirm_digest"]
+        if op == "signup":
+            key = _lower(r["email"])
+            if mismatch:
+                outcomes[r["seq"]] = "password_mismatch"
+            elif key is not None and any(_lower(u["email"]) == key for u in table.values()):
+                outcomes[r["seq"]] = "email_exists"
+            else:
+                outcomes[r["seq"]] = "created"
+                table[r["seq"]] = dict(id=r["seq"], full_name=r["full_name"], email=r["email"],
+                                       password_digest=r["password_digest"], status=0, token=r["token"], photo=None)
+        elif op == "verify":
+            tok = _usable(r["token"])
+            for u in table.values():
+                if tok is not None and u["token"] == tok:
+                    u["status"] = 1
+        elif op == "reset":
+            tok = _usable(r["token"])
+            if not mismatch and tok is not None:
+                for u in table.values():
+                    if u["token"] == tok:
+                        u["password_digest"] = r["password_digest"]
+        elif op == "profile":
+            size = r["photo_size"] or 0
+            if not mismatch and size <= MAX_PHOTO and r["user_id"] in table:
+                u = table[r["user_id"]]
+                u["full_name"] = r["full_name"]
+                u["password_digest"] = r["password_digest"]
+                u["photo"] = f"{r['seq']}_{r['photo_name'] or ''}"
+    return table, outcomes
+
+
+def session_users(users, requests):
+    """Signed-in user per session after the log, judged against ``users``."""
+    state = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        if r["op"] == "signin":
+            key, pd = _lower(r["email"]), r["password_digest"]
+            ids = [u["id"] for u in users if key is not None and pd is not None and _lower(u["email"]) == key
+                   and u["password_digest"] == pd and u["status"] == 1]
+            if ids:
+                state[r["session_id"]] = (min(ids), r["seq"])
+        elif r["op"] == "verify":
+            tok = _usable(r["token"])
+            ids = [u["id"] for u in users if tok is not None and u["token"] == tok]
+            state[r["session_id"]] = (min(ids) if ids else None, r["seq"])
+        elif r["op"] == "logout":
+            state[r["session_id"]] = (None, r["seq"])
+    return state
