@@ -32,13 +32,15 @@ def audit_checkouts(events: DataFrame, products: DataFrame, width: int | None =
     others = e.filter(
         (F.col("op").isin("clear", "checkout")) | ((F.col("op") == "remove") & F.col("product_id").isNotNull())
     ).select("session_id", "seq", "ts", "op", "product_id")
-    timeline = adds.unionByName(others)
+    # Each running scan reads its input twice (chunk totals and rows), so the
+    # inputs are checkpointed: one pass each, and a short lineage to recover.
+    timeline = adds.unionByName(others).withColumn("clear_seq", F.when(F.col("op") == "clear", F.col("seq")))
+    timeline = timeline.checkpoint(eager=True)
     if width is None:
         width = chunk_width(timeline, "seq")
 
-    timeline = timeline.withColumn("clear_seq", F.when(F.col("op") == "clear", F.col("seq")))
     with_epoch = running_aggregate(timeline, ["session_id"], "seq", "clear_seq", "epoch", "max", True, width)
-    with_epoch = with_epoch.withColumn("epoch", F.coalesce("epoch", F.lit(_NONE).cast(LongType())))
+    with_epoch = with_epoch.withColumn("epoch", F.coalesce("epoch", F.lit(_NONE).cast(LongType()))).checkpoint(eager=True)
 
     line_events = with_epoch.filter(F.col("op").isin("add", "remove")).withColumn(
         "remove_seq", F.when(F.col("op") == "remove", F.col("seq"))
@@ -68,7 +70,7 @@ def audit_checkouts(events: DataFrame, products: DataFrame, width: int | None =
     checkouts = with_epoch.filter(F.col("op") == "checkout").select(
         "session_id", "epoch", "seq", F.lit(0).alias("delta"), "ts"
     )
-    stream = deltas.withColumn("ts", F.lit(None).cast("timestamp")).unionByName(checkouts)
+    stream = deltas.withColumn("ts", F.lit(None).cast("timestamp")).unionByName(checkouts).checkpoint(eager=True)
     counted = running_aggregate(stream, ["session_id", "epoch"], "seq", "delta", "n_items", "sum", True, width)
     return counted.filter(F.col("ts").isNotNull()).select(
         "session_id",
