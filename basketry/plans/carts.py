@@ -138,3 +138,15 @@ def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     values = C.cart_values(s.carts().select("session_id").distinct(), s.carts(), s.products())
     return _abandoned(values, s.cart_events(), _audit(s.cart_events(), s.products()))
+
+
+def checkout_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Score each session's chance of an accepted checkout from its behaviour."""
+    from basketry.operators.propensity import checkout_propensity as _score, session_features
+
+    s = Store(spark, root)
+    events = s.cart_events()
+    audited = _audit(events, s.products())
+    labels = audited.groupBy("session_id").agg(F.max(F.col("accepted").cast("double")).alias("label"))
+    features = session_features(s.shop_requests(), s.account_requests(), events, C.valid_adds(events, s.products()))
+    return s.publish("checkout_propensity", _score(features, labels))
