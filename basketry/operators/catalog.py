@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from basketry.functions import numeric_value, truncated, whole_value
+from basketry.session import durable
 
 PAGE_SIZE = 4
 
@@ -58,7 +59,7 @@ def catalog_positions(products: DataFrame) -> DataFrame:
         .repartitionByRange(*catalog_order())
         .sortWithinPartitions(*catalog_order())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(durable)
     )
     part = F.shiftrightunsigned(F.col("_row"), 33)
     index = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))

@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType
 
 from basketry.operators.carts import valid_adds
 from basketry.operators.scan import chunk_width, running_aggregate
+from basketry.session import durable
 
 _NONE = -(2**63)
 
@@ -35,12 +36,12 @@ def audit_checkouts(events: DataFrame, products: DataFrame, width: int | None =
     # Each running scan reads its input twice (chunk totals and rows), so the
     # inputs are checkpointed: one pass each, and a short lineage to recover.
     timeline = adds.unionByName(others).withColumn("clear_seq", F.when(F.col("op") == "clear", F.col("seq")))
-    timeline = timeline.checkpoint(eager=True)
+    timeline = timeline.transform(durable)
     if width is None:
         width = chunk_width(timeline, "seq")
 
     with_epoch = running_aggregate(timeline, ["session_id"], "seq", "clear_seq", "epoch", "max", True, width)
-    with_epoch = with_epoch.withColumn("epoch", F.coalesce("epoch", F.lit(_NONE).cast(LongType()))).checkpoint(eager=True)
+    with_epoch = with_epoch.withColumn("epoch", F.coalesce("epoch", F.lit(_NONE).cast(LongType()))).transform(durable)
 
     line_events = with_epoch.filter(F.col("op").isin("add", "remove")).withColumn(
         "remove_seq", F.when(F.col("op") == "remove", F.col("seq"))
@@ -70,7 +71,7 @@ def audit_checkouts(events: DataFrame, products: DataFrame, width: int | None =
     checkouts = with_epoch.filter(F.col("op") == "checkout").select(
         "session_id", "epoch", "seq", F.lit(0).alias("delta"), "ts"
     )
-    stream = deltas.withColumn("ts", F.lit(None).cast("timestamp")).unionByName(checkouts).checkpoint(eager=True)
+    stream = deltas.withColumn("ts", F.lit(None).cast("timestamp")).unionByName(checkouts).transform(durable)
     counted = running_aggregate(stream, ["session_id", "epoch"], "seq", "delta", "n_items", "sum", True, width)
     return counted.filter(F.col("ts").isNotNull()).select(
         "session_id",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from basketry.session import durable
 
 
 def star_edges(holders: DataFrame, key: str, node: str = "id") -> DataFrame:
@@ -30,9 +31,9 @@ def star_edges(holders: DataFrame, key: str, node: str = "id") -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(id, group_id) for every node on an edge; group_id is the lowest id."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
+    both = both.distinct().transform(durable)
     labels = both.groupBy(F.col("src").alias("id")).agg(F.least(F.min("dst"), F.min("src")).alias("group_id"))
-    labels = labels.checkpoint(eager=True)
+    labels = labels.transform(durable)
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("group_id").alias("_offer")
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             "id",
             F.least(F.col("group_id"), F.coalesce(F.col("_offer"), F.col("group_id"))).alias("group_id"),
             (F.coalesce(F.col("_offer"), F.col("group_id")) < F.col("group_id")).alias("_changed"),
-        ).checkpoint(eager=True)
+        ).transform(durable)
         changed = nxt.filter("_changed").limit(1).count()
         labels = nxt.drop("_changed")
         if not changed:

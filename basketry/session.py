@@ -61,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder no earlier run has used, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/basketry/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
