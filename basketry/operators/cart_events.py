@@ -94,8 +94,20 @@ def decode_logouts(account_requests: DataFrame, keep: tuple[str, ...] = ()) -> D
     )
 
 
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Drop the events of re-delivered requests.
+
+    Copies of a request decode to identical events, and ``(seq,
+    product_id)`` identifies an event (a request's remove and its other
+    events differ in ``seq``, its sets differ in product), so dropping
+    repeated keys after decoding equals decoding copy-free requests, while
+    the shuffle carries narrow event rows instead of whole request maps.
+    """
+    return events.dropDuplicates(["seq", "product_id"])
+
+
 def decode_cart_requests(shop_requests: DataFrame, account_requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """All cart events of both logs. Inputs must already be free of copies.
+    """All cart events of both logs; copies decode to repeated events.
 
     ``keep`` names extra request columns (such as ``received_at``) to carry
     onto every event.

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.cart_events import decode_cart_requests
+from basketry.operators.cart_events import decode_cart_requests, distinct_events
 from basketry.operators.carts import replay_carts
 from basketry.session import new_run_folder
 from basketry.sources import (
@@ -94,8 +94,9 @@ class Store:
 
     @cached_property
     def _cart_events(self) -> DataFrame:
-        events = decode_cart_requests(self.cart_request_log(), self.logout_log())
-        return self.publish("cart_events", events)
+        cart = self.raw_shop_requests().filter(F.col("query").getItem("page") == F.lit("cart"))
+        logouts = self.raw_account_requests().filter(F.col("op") == F.lit("logout"))
+        return self.publish("cart_events", distinct_events(decode_cart_requests(cart, logouts)))
 
     def cart_events(self) -> DataFrame:
         """Typed cart events of both logs, written once per run."""

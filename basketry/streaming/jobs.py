@@ -1,10 +1,10 @@
 """Streaming jobs over the request logs, each ending equal to its batch job.
 
 The logs are read as file streams with their declared schemas, in stored
-order, where rows may arrive late or twice. Copies are dropped by
-``dropDuplicates(["seq"])``, which is exact under any arrival order; its
-state holds one key per request, hash-partitioned by ``seq`` (use the
-RocksDB state store on a cluster). Every query runs under a checkpoint, so
+order, where rows may arrive late or twice. Copies are dropped by a
+streaming ``dropDuplicates`` on the request (or event) key, which is exact
+under any arrival order; its state holds one key per request, hash-partitioned
+by ``seq`` (use the RocksDB state store on a cluster). Every query runs under a checkpoint, so
 a restart resumes without loss or double counting.
 
 Jobs whose answer for a session can change when an older event arrives
@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 from basketry import schemas
 from basketry.functions import hour_start
 from basketry.operators import accounts as A
-from basketry.operators.cart_events import EVENT_COLUMNS, decode_cart_requests
+from basketry.operators.cart_events import EVENT_COLUMNS, decode_cart_requests, distinct_events
 from basketry.operators.carts import replay_carts
 from basketry.operators.checkouts import audit_checkouts
 from basketry.session import new_run_folder
@@ -60,9 +60,9 @@ def account_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def cart_event_stream(shop: DataFrame, account: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Copy-free cart events decoded from the two log streams."""
-    cart = shop.filter(F.col("query").getItem("page") == F.lit("cart")).dropDuplicates(["seq"])
-    logouts = account.filter(F.col("op") == F.lit("logout")).dropDuplicates(["seq"])
-    return decode_cart_requests(cart, logouts, keep)
+    cart = shop.filter(F.col("query").getItem("page") == F.lit("cart"))
+    logouts = account.filter(F.col("op") == F.lit("logout"))
+    return distinct_events(decode_cart_requests(cart, logouts, keep))
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
