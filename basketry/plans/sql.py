@@ -83,10 +83,10 @@ FROM r LEFT JOIN v ON lower(r.email) = v.ek AND r.password_digest = v.pd
 
 RESET_REQUESTS_RESOLVED = """
 WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests WHERE op = 'forgot'),
-     u AS (SELECT lower(email) AS ek, arg_min(id, id) AS user_id, arg_min(full_name, id) AS full_name,
-                  arg_min(token, id) AS token
+     u AS (SELECT lower(email) AS ek, arg_min(struct_pack(id := id, full_name := full_name, token := token), id) AS a
            FROM users GROUP BY lower(email))
-SELECT r.session_id, r.seq, r.email, u.user_id IS NOT NULL AS found, u.user_id, u.full_name, u.token
+SELECT r.session_id, r.seq, r.email, u.a.id IS NOT NULL AS found, u.a.id AS user_id, u.a.full_name AS full_name,
+       u.a.token AS token
 FROM r LEFT JOIN u ON lower(r.email) = u.ek
 """
 
@@ -158,3 +158,136 @@ WITH f AS (
 )
 SELECT feed_id, source, original_feed_id FROM f WHERE feed_id <> original_feed_id
 """
+
+_NUMERIC = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+
+
+def _numeric_value(text: str) -> str:
+    """DuckDB expression: the double value of a numeric request text, else null."""
+    return (
+        f"CASE WHEN regexp_matches({text}, {_NUMERIC}) "
+        f"THEN TRY_CAST(regexp_replace({text}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
+    )
+
+
+LOOKUP_PRODUCTS = f"""
+WITH r AS (SELECT DISTINCT ON (seq) session_id, seq, query['id'] AS requested FROM shop_requests
+           WHERE query['page'] = 'product'),
+     v AS (SELECT *, {_numeric_value('requested')} AS value FROM r)
+SELECT v.session_id, v.seq, v.requested, p.id IS NOT NULL AS found, p.id, p.name, p.price
+FROM v LEFT JOIN products p ON v.value = floor(v.value) AND p.id = TRY_CAST(v.value AS BIGINT)
+"""
+
+REJECTED_ADDS = f"""
+WITH r AS (SELECT DISTINCT ON (seq) session_id, form['product_id'] AS pid, form['quantity'] AS qty
+           FROM shop_requests
+           WHERE query['page'] = 'cart' AND map_contains(form, 'product_id') AND map_contains(form, 'quantity')),
+     v AS (SELECT session_id, {_numeric_value('pid')} AS pv, {_numeric_value('qty')} AS qv FROM r),
+     o AS (SELECT session_id,
+                  CASE WHEN pv IS NULL OR qv IS NULL THEN 'not_numeric'
+                       WHEN pv <> floor(pv) OR TRY_CAST(pv AS BIGINT) NOT IN (SELECT id FROM products)
+                         THEN 'unknown_product'
+                       WHEN trunc(qv) <= 0 THEN 'non_positive'
+                       ELSE 'accepted' END AS outcome
+           FROM v)
+SELECT outcome, count(*)::BIGINT AS n_requests, count(DISTINCT session_id)::BIGINT AS n_sessions
+FROM o GROUP BY outcome
+"""
+
+SIGNIN_REFUSAL_REASONS = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests WHERE op = 'signin'),
+     j AS (
+       SELECT r.session_id,
+              EXISTS (SELECT 1 FROM users u WHERE lower(u.email) = lower(r.email) AND u.password_digest = r.password_digest
+                      AND u.status = 1) AS accepted,
+              EXISTS (SELECT 1 FROM users u WHERE lower(u.email) = lower(r.email)) AS known,
+              EXISTS (SELECT 1 FROM users u WHERE lower(u.email) = lower(r.email)
+                      AND u.password_digest = r.password_digest) AS right_password
+       FROM r)
+SELECT CASE WHEN accepted THEN 'accepted' WHEN NOT known THEN 'unknown_email'
+            WHEN NOT right_password THEN 'wrong_password' ELSE 'unverified' END AS reason,
+       count(*)::BIGINT AS n_requests, count(DISTINCT session_id)::BIGINT AS n_sessions
+FROM j GROUP BY 1
+"""
+
+FAILED_SIGNIN_SESSIONS = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests WHERE op = 'signin'),
+     v AS (SELECT lower(email) AS ek, password_digest AS pd, min(id) AS user_id
+           FROM users WHERE status = 1 GROUP BY ALL),
+     j AS (SELECT r.*, v.user_id FROM r LEFT JOIN v ON lower(r.email) = v.ek AND r.password_digest = v.pd)
+SELECT session_id, count(*)::BIGINT AS attempts, count(*) FILTER (WHERE user_id IS NULL)::BIGINT AS refused,
+       count(DISTINCT lower(email))::BIGINT AS distinct_emails, min(ts) AS first_ts, max(ts) AS last_ts
+FROM j GROUP BY session_id HAVING count(*) FILTER (WHERE user_id IS NULL) >= 20
+"""
+
+FEED_QUALITY = """
+WITH e AS (SELECT f.feed_id, u.e AS e FROM catalog_feed f, LATERAL (SELECT unnest(f.products) AS e) AS u)
+SELECT f.feed_id,
+       coalesce(len(f.products), 0)::BIGINT AS n_entries,
+       (SELECT count(*) FROM e WHERE e.feed_id = f.feed_id AND (e.e.title IS NULL OR regexp_matches(e.e.title, '^\\s*$')))::BIGINT
+         AS empty_titles,
+       (SELECT count(*) FROM e WHERE e.feed_id = f.feed_id AND e.e.price IS NULL)::BIGINT AS null_prices,
+       (SELECT count(*) FROM e WHERE e.feed_id = f.feed_id AND e.e.image IS NULL)::BIGINT AS null_images,
+       (SELECT count(*) FROM e WHERE e.feed_id = f.feed_id
+          AND (e.e.id IS NULL OR e.e.id NOT IN (SELECT id FROM products)))::BIGINT AS unknown_ids,
+       (SELECT count(e.e.id) - count(DISTINCT e.e.id) FROM e WHERE e.feed_id = f.feed_id)::BIGINT AS repeated_ids
+FROM catalog_feed f
+"""
+
+CATALOG_PRICE_BY_CATEGORY = (
+    _WINNERS
+    + """
+SELECT lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category, count(*)::BIGINT AS n_products,
+       min(price) AS min_price, max(price) AS max_price, avg(price::DOUBLE) AS avg_price
+FROM w WHERE rk = 1 GROUP BY 1
+"""
+)
+
+USERS_AFTER_SIGNUPS = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests WHERE op = 'signup'),
+     ok AS (SELECT *, password_digest IS NOT NULL AND confirm_digest IS NOT NULL
+                      AND password_digest = confirm_digest AS matched FROM r),
+     firsts AS (SELECT lower(email) AS ek, min(seq) AS first_seq FROM ok WHERE matched AND email IS NOT NULL GROUP BY 1),
+     created AS (
+       SELECT ok.* FROM ok LEFT JOIN firsts ON lower(ok.email) = firsts.ek
+       WHERE matched AND (email IS NULL OR (seq = first_seq AND lower(email) NOT IN (SELECT lower(email) FROM users)))
+     )
+SELECT id, full_name, email, password_digest, status, token, photo FROM users
+UNION ALL
+SELECT seq, full_name, email, password_digest, 0, token, NULL FROM created
+"""
+
+USERS_AFTER_PROFILE_EDITS = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests WHERE op = 'profile'),
+     ok AS (SELECT * FROM r WHERE password_digest IS NOT NULL AND confirm_digest IS NOT NULL
+              AND password_digest = confirm_digest AND coalesce(photo_size, 0) <= 5242880
+              AND user_id IN (SELECT id FROM users)),
+     last AS (SELECT user_id,
+                     arg_max(struct_pack(name := full_name, digest := password_digest,
+                                         photo := seq::VARCHAR || '_' || coalesce(photo_name, '')), seq) AS e
+              FROM ok GROUP BY user_id)
+SELECT u.id,
+       CASE WHEN last.user_id IS NULL THEN u.full_name ELSE last.e.name END AS full_name,
+       u.email,
+       CASE WHEN last.user_id IS NULL THEN u.password_digest ELSE last.e.digest END AS password_digest,
+       u.status, u.token,
+       CASE WHEN last.user_id IS NULL THEN u.photo ELSE last.e.photo END AS photo
+FROM users u LEFT JOIN last ON u.id = last.user_id
+"""
+
+PRODUCTS_AS_LOADED = "SELECT id, name, description, price, rrp, stock, img, date_added FROM products"
+
+USERS_AS_LOADED = "SELECT id, full_name, email, password_digest, status, token, photo FROM users"
+
+CLEAN_ACCOUNT_REQUESTS = """
+SELECT DISTINCT ON (seq) session_id, seq, ts, received_at, op, user_id, full_name, email, password_digest,
+       confirm_digest, token, photo_name, photo_size
+FROM account_requests
+WHERE op IN ('signup', 'signin', 'verify', 'forgot', 'reset', 'profile', 'logout')
+"""
+
+CLEAN_SHOP_REQUESTS = """
+SELECT DISTINCT ON (seq) session_id, seq, ts, received_at, method, query, form,
+       coalesce(query['page'], 'home') AS page, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+FROM shop_requests
+"""

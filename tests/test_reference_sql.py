@@ -27,6 +27,18 @@ CASES = {
     "merge_feed_prices": (catalog.merge_feed_prices, sql.PRODUCTS_AFTER_FEED_MERGE),
     "feed_price_drift": (catalog.feed_price_drift, sql.FEED_PRICE_DRIFT),
     "duplicate_feeds": (catalog.duplicate_feeds, sql.DUPLICATE_FEEDS),
+    "lookup_products": (catalog.lookup_products, sql.LOOKUP_PRODUCTS),
+    "rejected_add_summary": (traffic.rejected_add_summary, sql.REJECTED_ADDS),
+    "signin_refusal_reasons": (accounts.signin_refusal_reasons, sql.SIGNIN_REFUSAL_REASONS),
+    "failed_signin_sessions": (accounts.failed_signin_sessions, sql.FAILED_SIGNIN_SESSIONS),
+    "feed_quality_report": (catalog.feed_quality_report, sql.FEED_QUALITY),
+    "catalog_price_by_category": (catalog.catalog_price_by_category, sql.CATALOG_PRICE_BY_CATEGORY),
+    "register_signups": (accounts.register_signups, sql.USERS_AFTER_SIGNUPS),
+    "apply_profile_edits": (accounts.apply_profile_edits, sql.USERS_AFTER_PROFILE_EDITS),
+    "load_products": (catalog.load_products, sql.PRODUCTS_AS_LOADED),
+    "load_users": (catalog.load_users, sql.USERS_AS_LOADED),
+    "ingest_account_requests": (catalog.ingest_account_requests, sql.CLEAN_ACCOUNT_REQUESTS),
+    "ingest_shop_requests": (catalog.ingest_shop_requests, sql.CLEAN_SHOP_REQUESTS),
 }
 
 
