@@ -295,12 +295,15 @@ RESET_BODY = "Hello %s,\n\nYou can choose a new password by opening this link:\n
 
 
 def build_outbox(
-    created: DataFrame,
-    resolved: DataFrame,
+    created: DataFrame | None,
+    resolved: DataFrame | None,
     verify_url: str = "https://shop.invalid/verify-email",
     reset_url: str = "https://shop.invalid/reset-password",
 ) -> DataFrame:
-    """Mail rows: one verification per created account, one reset per found request."""
+    """Mail rows: one verification per created account, one reset per found request.
+
+    Either input may be None when a job only produces one kind of mail.
+    """
 
     def mail(kind, subject, template, url, recipient, name):
         token = F.coalesce(F.col("token"), F.lit(""))
@@ -313,11 +316,21 @@ def build_outbox(
             F.format_string(template, F.coalesce(name, F.lit("")), F.lit(url), token).alias("body"),
         )
 
-    verify = created.select(*mail("verify", VERIFY_SUBJECT, VERIFY_BODY, verify_url, F.col("email"), F.col("full_name")))
-    reset = resolved.filter("found").select(
-        *mail("reset", RESET_SUBJECT, RESET_BODY, reset_url, F.col("account_email"), F.col("full_name"))
-    )
-    return verify.unionByName(reset)
+    parts = []
+    if created is not None:
+        parts.append(created.select(*mail("verify", VERIFY_SUBJECT, VERIFY_BODY, verify_url, F.col("email"), F.col("full_name"))))
+    if resolved is not None:
+        parts.append(
+            resolved.filter("found").select(
+                *mail("reset", RESET_SUBJECT, RESET_BODY, reset_url, F.col("account_email"), F.col("full_name"))
+            )
+        )
+    if not parts:
+        raise ValueError("build_outbox needs created accounts, resolved requests or both")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # -- identities ---------------------------------------------------------------

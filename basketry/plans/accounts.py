@@ -47,7 +47,7 @@ def register_signups(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     users, judged = A.register_signups(s.users(), s.account_ops("signup"))
     judged = s.publish("signup_outcomes", judged.select("session_id", "seq", "ts", "email", "outcome", "full_name", "token"))
-    s.publish("outbox", A.build_outbox(judged.filter(F.col("outcome") == "created"), _resolved(s).limit(0)))
+    s.publish("outbox", A.build_outbox(judged.filter(F.col("outcome") == "created"), None))
     return s.publish("users", users)
 
 
@@ -62,7 +62,7 @@ def process_password_resets(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     users, judged = A.process_password_resets(s.users(), s.account_ops("reset"))
     s.publish("reset_outcomes", judged.select("session_id", "seq", "token", "outcome"))
-    s.publish("outbox", A.build_outbox(_created(s).limit(0), _resolved(s)))
+    s.publish("outbox", A.build_outbox(None, _resolved(s)))
     return s.publish("users", users)
 
 

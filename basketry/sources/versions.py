@@ -59,11 +59,14 @@ def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | Non
     return n, versions[n]
 
 
-def write_version(df: DataFrame, table_dir: str, version: int | None = None) -> tuple[int, str]:
+def write_version(
+    df: DataFrame, table_dir: str, version: int | None = None, partition_by: tuple[str, ...] = ()
+) -> tuple[int, str]:
     """Write ``df`` as a new version of the table and return (number, folder).
 
     Without a number the next one after the latest committed version is used.
-    Writing a number that is already committed is refused.
+    Writing a number that is already committed is refused. ``partition_by``
+    lays the version out in folders by those columns, for pruning on read.
     """
     spark = df.sparkSession
     versions = committed_versions(spark, table_dir)
@@ -72,7 +75,7 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None) ->
     if version in versions:
         raise ValueError(f"version {version} of {table_dir} is already committed")
     folder = f"{table_dir}/v{version:06d}/attempt-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
     return version, folder
 
 

@@ -74,10 +74,12 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 
 
 # -- versioned micro-batch outputs ---------------------------------------------
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Commit a micro-batch's rows once; a replayed batch id is skipped."""
-    if batch_id not in committed_versions(df.sparkSession, table_dir):
-        write_version(df, table_dir, batch_id)
+    versions = committed_versions(df.sparkSession, table_dir)
+    if batch_id in versions:
+        return versions[batch_id]
+    return write_version(df, table_dir, batch_id, partition_by)[1]
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
@@ -166,9 +168,24 @@ def stream_hourly_cart_activity(spark: SparkSession, root: str, run_folder: str
 
 
 # -- re-derived sessions -------------------------------------------------------------
-def _history(spark: SparkSession, events_dir: str, touched: DataFrame) -> DataFrame:
-    stored = read_batches(spark, events_dir).drop(_BATCH)
-    return stored.join(touched, "session_id", "left_semi")
+# Stored events are laid out by a hash bucket of the session, so re-deriving
+# the sessions of one micro-batch reads only the buckets those sessions fall in.
+# The count is part of the stored layout: keep it fixed for the life of a
+# checkpoint (raise it on a large cluster before the first start).
+SESSION_BUCKETS = 16
+
+
+def session_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).cast("int")
+
+
+def _history(spark: SparkSession, events_dir: str, batch_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The touched sessions of a stored micro-batch and their full event history."""
+    touched = batch_events.select("session_id").distinct()
+    # At most SESSION_BUCKETS small integers.
+    buckets = [r[0] for r in batch_events.select("bucket").distinct().collect()]
+    stored = read_batches(spark, events_dir).filter(F.col("bucket").isin(buckets)).drop(_BATCH, "bucket")
+    return touched, stored.join(touched, "session_id", "left_semi")
 
 
 def cart_snapshots(history: DataFrame, touched: DataFrame, products: DataFrame) -> DataFrame:
@@ -198,9 +215,9 @@ def _rederive(spark: SparkSession, root: str, run: str, derive, key: list[str])
     events_dir, out = f"{run}/cart_events", f"{run}/derived"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, events_dir, batch_id)
-        touched = batch.select("session_id").distinct()
-        history = _history(spark, events_dir, touched)
+        bucketed = batch.withColumn("bucket", session_bucket()).repartition("bucket")
+        folder = _write_batch(bucketed, events_dir, batch_id, ("bucket",))
+        touched, history = _history(spark, events_dir, spark.read.parquet(folder))
         _write_batch(derive(history, touched, products), out, batch_id)
 
     run_until_caught_up(events.writeStream.outputMode("append").foreachBatch(publish), f"{run}/_checkpoint")
