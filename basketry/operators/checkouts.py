@@ -116,3 +116,30 @@ def abandoned_carts(values: DataFrame, events: DataFrame, audited: DataFrame) ->
         .filter(F.col("accepted_at").isNull() | (F.col("accepted_at") < F.col("changed_at")))
         .select("session_id", "n_items", "subtotal", "last_change_ts")
     )
+
+
+FUNNEL_STEPS = ("listing", "product", "valid_add", "checkout", "accepted")
+
+
+def session_funnel(shop: DataFrame, valid_adds: DataFrame, audited: DataFrame) -> DataFrame:
+    """Per browsing session: which funnel steps it reached, and the furthest.
+
+    Steps, in order: a listing page, a product page, a valid add to cart, a
+    checkout attempt, an accepted checkout. ``furthest`` names the last step
+    reached in that order (``none`` when no step was reached).
+    """
+    page = F.coalesce(F.col("query").getItem("page"), F.lit("home"))
+    browsing = shop.groupBy("session_id").agg(
+        F.max((page == "products").cast("int")).alias("listing"),
+        F.max((page == "product").cast("int")).alias("product"),
+    )
+    added = valid_adds.groupBy("session_id").agg(F.lit(1).alias("valid_add"))
+    tried = audited.groupBy("session_id").agg(
+        F.lit(1).alias("checkout"), F.max(F.col("accepted").cast("int")).alias("accepted")
+    )
+    joined = browsing.join(added, "session_id", "left").join(tried, "session_id", "left")
+    flags = [F.coalesce(F.col(s), F.lit(0)).cast("boolean").alias(s) for s in FUNNEL_STEPS]
+    furthest = F.lit("none")
+    for step in FUNNEL_STEPS:
+        furthest = F.when(F.col(step), F.lit(step)).otherwise(furthest)
+    return joined.select("session_id", *flags).withColumn("furthest", furthest)

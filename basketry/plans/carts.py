@@ -150,3 +150,12 @@ def checkout_propensity(spark: SparkSession, root: str) -> DataFrame:
     labels = audited.groupBy("session_id").agg(F.max(F.col("accepted").cast("double")).alias("label"))
     features = session_features(s.shop_requests(), s.account_requests(), events, C.valid_adds(events, s.products()))
     return s.publish("checkout_propensity", _score(features, labels))
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far each browsing session got: listing, product, add, checkout, accepted."""
+    from basketry.operators.checkouts import session_funnel as _funnel
+
+    s = Store(spark, root)
+    events = s.cart_events()
+    return _funnel(s.raw_shop_requests(), C.valid_adds(events, s.products()), _audit(events, s.products()))

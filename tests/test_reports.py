@@ -100,3 +100,24 @@ def test_cart_totals_shipping_choice(spark, odd):
         assert t["shipping"] == (200 if ship else 0)
         assert t["total"] == t["discounted"] + t["shipping"]
         assert abs(t["discounted"] - t["subtotal"] / 2) <= 0.005
+
+
+def test_session_funnel_flags(spark, odd):
+
+    got = {r["session_id"]: r for r in carts.session_funnel(spark, odd).collect()}
+    s = Store(spark, odd)
+    shop = s.raw_shop_requests().collect()
+    assert set(got) == {r["session_id"] for r in shop}
+    pages = defaultdict(set)
+    for r in shop:
+        pages[r["session_id"]].add(r["query"].get("page", "home"))
+    audited = carts.audit_checkouts(spark, odd).collect()
+    tried = {r["session_id"] for r in audited}
+    accepted = {r["session_id"] for r in audited if r["accepted"]}
+    ids = {r["id"] for r in s.products().select("id").collect()}
+    added = {r["session_id"] for r in s.cart_events().collect() if r["op"] == "add" and r["product_id"] in ids and (r["quantity"] or 0) > 0}
+    for sid, r in got.items():
+        assert (r["listing"], r["product"]) == ("products" in pages[sid], "product" in pages[sid])
+        assert (r["valid_add"], r["checkout"], r["accepted"]) == (sid in added, sid in tried, sid in accepted)
+        reached = [st for st in ("listing", "product", "valid_add", "checkout", "accepted") if r[st]]
+        assert r["furthest"] == (reached[-1] if reached else "none")
