@@ -1,0 +1,29 @@
+"""Jobs wired to a folder of store tables, each ``job(spark, root) -> DataFrame``."""
+
+from __future__ import annotations
+
+import inspect
+
+
+def batch_jobs() -> dict:
+    """Every batch job by name, from the plan modules."""
+    from basketry.plans import accounts, carts, catalog, traffic
+
+    jobs = {}
+    for module in (carts, catalog, accounts, traffic):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_"):
+                if list(inspect.signature(fn).parameters) == ["spark", "root"]:
+                    jobs[name] = fn
+    return jobs
+
+
+def stream_jobs() -> dict:
+    """Every streaming job by name; each runs until caught up, then returns its result."""
+    from basketry.streaming import jobs as streams
+
+    return {
+        name: fn
+        for name, fn in inspect.getmembers(streams, inspect.isfunction)
+        if name.startswith("stream_") and fn.__module__ == streams.__name__
+    }

@@ -22,23 +22,28 @@ def _signins(s: Store) -> DataFrame:
 
 
 def audit_signins(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every sign-in: right address (any case), right digest, verified account."""
     return _signins(Store(spark, root)).select(*SIGNIN_COLUMNS)
 
 
 def signin_refusal_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ins counted by reason: accepted, unknown address, wrong password, unverified."""
     s = Store(spark, root)
     return A.signin_refusal_reasons(_signins(s), s.users())
 
 
 def failed_signin_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions with many refused sign-ins, such as password guessing, and the addresses tried."""
     return A.failed_signin_sessions(_signins(Store(spark, root)), MIN_REFUSED_SIGNINS)
 
 
 def duplicate_user_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts sharing an address with another account when case is ignored."""
     return A.duplicate_user_emails(Store(spark, root).users())
 
 
 def shared_verification_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens held by several accounts, where one link acts on all of them."""
     return A.shared_verification_tokens(Store(spark, root).users())
 
 
@@ -52,6 +57,7 @@ def register_signups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply verification clicks: every account holding a clicked token becomes verified."""
     s = Store(spark, root)
     users, judged = A.verify_accounts(s.users(), s.account_ops("verify"))
     s.publish("verify_outcomes", judged.select("session_id", "seq", "token", F.col("owner_id").alias("user_id"), "outcome"))
@@ -59,6 +65,7 @@ def verify_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def process_password_resets(spark: SparkSession, root: str) -> DataFrame:
+    """Apply password resets: the latest valid reset per token rewrites all its holders' digests."""
     s = Store(spark, root)
     users, judged = A.process_password_resets(s.users(), s.account_ops("reset"))
     s.publish("reset_outcomes", judged.select("session_id", "seq", "token", "outcome"))
@@ -67,6 +74,7 @@ def process_password_resets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_profile_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Apply profile edits: each user's latest valid edit sets name, digest and photo together."""
     s = Store(spark, root)
     users, judged = A.apply_profile_edits(s.users(), s.account_ops("profile"))
     s.publish("profile_outcomes", judged.select("session_id", "seq", "user_id", "outcome"))
@@ -83,6 +91,7 @@ def _created(s: Store) -> DataFrame:
 
 
 def resolve_reset_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve forgot-password requests to the account and stored token the reset mail carries."""
     return _resolved(Store(spark, root)).drop("account_email")
 
 
@@ -128,6 +137,7 @@ def rebuild_session_identities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profile page data of every signed-in session, without digest or token."""
     s = Store(spark, root)
     return A.lookup_profiles(_identities(s), s.users())
 

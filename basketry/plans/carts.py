@@ -35,20 +35,23 @@ def replay_carts(spark: SparkSession, root: str) -> DataFrame:
 def session_cart_value(spark: SparkSession, root: str) -> DataFrame:
     """What each browsing session's final cart is worth at current prices."""
     s = Store(spark, root)
-    return C.cart_values(s.shop_sessions(), s.carts(), s.products()).drop()
+    return C.cart_values(s.shop_sessions(), s.carts(), s.products())
 
 
 def cart_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The cart badge of every browsing session: distinct products in its cart, 0 when empty."""
     s = Store(spark, root)
     return C.cart_item_counts(s.shop_sessions(), s.carts())
 
 
 def priced_cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The cart page's lines: every final line with the product's current name, image, price and total."""
     s = Store(spark, root)
     return C.priced_cart_lines(s.carts(), s.products())
 
 
 def stock_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Cart lines holding more units than the product has in stock (the server never caps them)."""
     s = Store(spark, root)
     return C.stock_violations(s.carts(), s.products())
 
@@ -67,15 +70,18 @@ def cart_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: accepted adds, units added, and final carts holding it with their units."""
     s = Store(spark, root)
     return C.product_demand(s.products(), s.cart_events(), s.carts())
 
 
 def top_cart_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty products with the most units in final carts, with their rank."""
     return C.top_cart_products(Store(spark, root).carts(), 20)
 
 
 def carts_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every session's cart as it stood at a fixed instant, late-arriving events included."""
     s = Store(spark, root)
     return C.carts_as_of(s.cart_events(), s.products(), AS_OF_INSTANT)
 
@@ -89,18 +95,21 @@ def _snapshot_and_changes(s: Store) -> tuple[DataFrame, DataFrame]:
 
 
 def add_to_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the accepted adds after the cutoff to the carts snapshot taken before it."""
     s = Store(spark, root)
     snapshot, after = _snapshot_and_changes(s)
     return C.add_to_carts(snapshot, C.valid_adds(after, s.products()))
 
 
 def remove_from_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the removes after the cutoff to the carts snapshot taken before it."""
     s = Store(spark, root)
     snapshot, after = _snapshot_and_changes(s)
     return C.remove_from_carts(snapshot, after.filter(F.col("op") == "remove"))
 
 
 def update_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the positive quantity updates after the cutoff to existing lines of the snapshot."""
     s = Store(spark, root)
     snapshot, after = _snapshot_and_changes(s)
     return C.update_quantities(snapshot, after.filter(F.col("op") == "set"))
@@ -125,16 +134,19 @@ def apply_cart_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every checkout: accepted when the session's cart held a line at that moment."""
     s = Store(spark, root)
     return _audit(s.cart_events(), s.products())
 
 
 def daily_checkout_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: accepted and refused checkouts and sessions that got through."""
     s = Store(spark, root)
     return _daily(_audit(s.cart_events(), s.products()))
 
 
 def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions left with a filled cart and no accepted checkout after their last cart change."""
     s = Store(spark, root)
     values = C.cart_values(s.carts().select("session_id").distinct(), s.carts(), s.products())
     return _abandoned(values, s.cart_events(), _audit(s.cart_events(), s.products()))

@@ -32,6 +32,7 @@ def load_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_shop_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The shop log without re-delivered rows, with its routed page and UTC day, as a table."""
     s = Store(spark, root)
     return s.publish("shop_requests_clean", clean_shop_requests(s.raw_shop_requests()))
 
@@ -45,18 +46,22 @@ def ingest_account_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_products(spark: SparkSession, root: str) -> DataFrame:
+    """The home page's four newest products, ranked."""
     return K.recent_products(Store(spark, root).products(), 4)
 
 
 def catalog_page(spark: SparkSession, root: str) -> DataFrame:
+    """One page of the newest-first listing, as the listing page shows it."""
     return K.catalog_page(Store(spark, root).products(), LISTING_PAGE, K.PAGE_SIZE)
 
 
 def count_products(spark: SparkSession, root: str) -> DataFrame:
+    """The number of products the listing's page links are based on, in stock or not."""
     return K.count_products(Store(spark, root).products())
 
 
 def product_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The listing projection of every product; the recommended price only where one is set."""
     return K.product_cards(Store(spark, root).products())
 
 
@@ -75,16 +80,19 @@ def _page_requests(s: Store, page: str) -> DataFrame:
 
 
 def lookup_products(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve every product-page request to the product shown, or to not-found."""
     s = Store(spark, root)
     return K.lookup_products(_page_requests(s, "product"), s.products())
 
 
 def catalog_page_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """How often, and to how many sessions, each product was shown on listing pages."""
     s = Store(spark, root)
     return K.catalog_page_impressions(_page_requests(s, "products"), _pages(s))
 
 
 def product_view_to_cart(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: detail-page views against valid adds to cart, with distinct sessions."""
     s = Store(spark, root)
     lookups = K.lookup_products(_page_requests(s, "product"), s.products())
     return K.product_view_to_cart(s.products(), lookups, s.cart_events())
@@ -110,20 +118,24 @@ def merge_feed_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog files whose entries exactly copy an earlier file, so imports can skip them."""
     return FD.duplicate_feeds(Store(spark, root).catalog_feed())
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog file: entries, blank titles, missing prices and images, unknown and repeated ids."""
     s = Store(spark, root)
     return FD.feed_quality_report(s.catalog_feed(), s.products())
 
 
 def feed_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose newest feed price differs from the catalog price, with the change."""
     s = Store(spark, root)
     return FD.feed_price_drift(s.products(), FD.winning_entries(_entries(s)))
 
 
 def catalog_price_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Price range and average per normalised category over each product's newest entry."""
     return FD.catalog_price_by_category(FD.winning_entries(_entries(Store(spark, root))))
 
 

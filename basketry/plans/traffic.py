@@ -12,15 +12,18 @@ from basketry.plans.store import Store
 
 
 def session_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One activity line per session across both logs: counts, first and last times, cart events."""
     s = Store(spark, root)
     return T.session_activity(s.shop_requests(), s.account_requests(), s.cart_events())
 
 
 def hourly_request_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Shop requests and distinct sessions per UTC hour and routed page."""
     return T.hourly_request_volume(Store(spark, root).shop_requests())
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows each request log delivered more than once."""
     s = Store(spark, root)
     return T.duplicate_delivery(s.raw_shop_requests(), "shop_requests").unionByName(
         T.duplicate_delivery(s.raw_account_requests(), "account_requests")
@@ -28,6 +31,7 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per log and UTC day: requests, those logged more than an hour late, and the worst delay."""
     s = Store(spark, root)
     return T.late_arrivals(s.shop_requests(), "shop_requests").unionByName(
         T.late_arrivals(s.account_requests(), "account_requests")
@@ -35,11 +39,13 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_add_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Add-to-cart submissions counted by outcome: accepted or the reason for rejection."""
     s = Store(spark, root)
     return T.add_outcomes(s.cart_request_log(), s.products())
 
 
 def approx_daily_active_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct browsing sessions per UTC day (HyperLogLog++)."""
     return SK.daily_active_sessions(Store(spark, root).raw_shop_requests())
 
 
@@ -48,15 +54,18 @@ def _valid_adds(s: Store) -> DataFrame:
 
 
 def approx_product_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct sessions that validly added each product (HyperLogLog++)."""
     return SK.product_reach(_valid_adds(Store(spark, root)))
 
 
 def approx_top_added_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products holding at least one percent of valid adds, found with bounded memory."""
     hits = SK.heavy_hitters(_valid_adds(Store(spark, root)).select("product_id"), "product_id", 0.01)
     return hits.withColumnRenamed("estimate", "adds_estimate")
 
 
 def approx_cart_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and upper quantiles of non-empty cart values."""
     s = Store(spark, root)
     values = cart_values(s.shop_sessions(), s.carts(), s.products()).filter(F.col("n_items") > 0)
     return SK.value_quantiles(values, "subtotal")
