@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m basketry session_cart_value /data/store /data/out/values
+    spark-submit --py-files basketry.zip basketry/__main__.py session_cart_value /data/store /data/out/values
     python -m basketry --list
 """
 
