@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
+from basketry.operators.scan import chunk_width
+
 KEY = ["session_id", "product_id"]
 
 
@@ -42,8 +44,12 @@ def valid_adds(events: DataFrame, products: DataFrame) -> DataFrame:
     return adds.join(product_ids(products), "product_id", "left_semi")
 
 
-def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Every session's final cart: one row per line with quantity > 0."""
+def replay_carts(events: DataFrame, products: DataFrame, width: int | None = None) -> DataFrame:
+    """Every session's final cart: one row per line with quantity > 0.
+
+    ``width`` is the seq range of the chunks adds are folded in (see
+    ``_fold_adds``); by default it is derived from the data.
+    """
     e = events.select("session_id", "seq", "op", "product_id", "quantity")
     is_add, is_set, is_remove = F.col("op") == "add", F.col("op") == "set", F.col("op") == "remove"
     line_events = e.filter(
@@ -71,25 +77,76 @@ def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     adds = line_events.filter(is_add).select(*KEY, "seq", "quantity")
-    after_barrier = F.col("barrier").isNull() | (F.col("seq") > F.col("barrier"))
-    after_reset = F.col("reset_at").isNull() | (F.col("seq") > F.col("reset_at"))
+    folded = _fold_adds(adds, lines, width)
+    present_at_set = F.col("set_is_barrier") & (F.col("adds_before_set") > 0)
+    quantity = F.when(present_at_set, F.col("set_quantity") + F.coalesce("tail_units", F.lit(0))).when(
+        F.col("tail_adds") > 0, F.col("tail_units")
+    )
+    return folded.select(*KEY, quantity.cast(LongType()).alias("quantity")).filter(F.col("quantity").isNotNull())
+
+
+def _fold_adds(adds: DataFrame, lines: DataFrame, width: int | None) -> DataFrame:
+    """Per line: units and count of adds after the barrier, adds between reset and barrier.
+
+    Adds are cut into chunks of ``width`` consecutive seq values. Chunks
+    wholly after a line's barrier, or wholly between its reset and barrier,
+    count through a pre-aggregated summary (one row per line and chunk); only
+    the chunks holding the reset or the barrier are joined row by row. Every
+    join key therefore holds at most one chunk, however many adds one line has.
+    """
+    if width is None:
+        width = chunk_width(adds, "seq")
+    chunk = F.expr(f"seq div {int(width)}")
+    c = adds.withColumn("_chunk", chunk)
+    summary = c.groupBy(*KEY, "_chunk").agg(F.sum("quantity").alias("_q"), F.count("*").alias("_n"))
+
+    bounds = lines.select(
+        *KEY,
+        "reset_at",
+        "barrier",
+        "set_at",
+        "set_quantity",
+        F.expr(f"barrier div {int(width)}").alias("_cb"),
+        F.expr(f"reset_at div {int(width)}").alias("_cr"),
+    )
     set_is_barrier = F.col("set_at").isNotNull() & (F.col("reset_at").isNull() | (F.col("set_at") > F.col("reset_at")))
-    folded = (
-        adds.join(lines, KEY)
+    whole_after = F.col("_cb").isNull() | (F.col("_chunk") > F.col("_cb"))
+    whole_between = (F.col("_cr").isNull() | (F.col("_chunk") > F.col("_cr"))) & (F.col("_chunk") < F.col("_cb"))
+    by_chunks = (
+        summary.join(bounds, KEY)
         .groupBy(*KEY)
         .agg(
-            F.sum(F.when(after_barrier, F.col("quantity"))).alias("tail_units"),
-            F.count(F.when(after_barrier, 1)).alias("tail_adds"),
-            F.count(F.when(after_reset & (F.col("seq") < F.col("barrier")), 1)).alias("adds_before_set"),
-            F.any_value(set_is_barrier).alias("set_is_barrier"),
-            F.any_value("set_quantity").alias("set_quantity"),
+            F.sum(F.when(whole_after, F.col("_q"))).alias("_tail_q"),
+            F.sum(F.when(whole_after, F.col("_n"))).alias("_tail_n"),
+            F.sum(F.when(whole_between, F.col("_n"))).alias("_between_n"),
         )
     )
-    present_at_set = F.col("set_is_barrier") & (F.col("adds_before_set") > 0)
-    quantity = F.when(present_at_set, F.col("set_quantity") + F.coalesce("tail_units", F.lit(0))).when(
-        F.col("tail_adds") > 0, F.col("tail_units")
+
+    edges = bounds.select(
+        *KEY, "reset_at", "barrier", F.explode(F.array_distinct(F.array("_cb", "_cr"))).alias("_chunk")
+    ).filter(F.col("_chunk").isNotNull())
+    edge_adds = c.join(edges, [*KEY, "_chunk"])
+    after = F.col("seq") > F.col("barrier")
+    between = (F.col("reset_at").isNull() | (F.col("seq") > F.col("reset_at"))) & (F.col("seq") < F.col("barrier"))
+    by_rows = edge_adds.groupBy(*KEY).agg(
+        F.sum(F.when(after, F.col("quantity"))).alias("_edge_tail_q"),
+        F.count(F.when(after, 1)).alias("_edge_tail_n"),
+        F.count(F.when(between, 1)).alias("_edge_between_n"),
+    )
+
+    zero = F.lit(0)
+    return (
+        bounds.join(by_chunks, KEY, "left")
+        .join(by_rows, KEY, "left")
+        .select(
+            *KEY,
+            (F.coalesce("_tail_q", zero) + F.coalesce("_edge_tail_q", zero)).alias("tail_units"),
+            (F.coalesce("_tail_n", zero) + F.coalesce("_edge_tail_n", zero)).alias("tail_adds"),
+            (F.coalesce("_between_n", zero) + F.coalesce("_edge_between_n", zero)).alias("adds_before_set"),
+            set_is_barrier.alias("set_is_barrier"),
+            "set_quantity",
+        )
     )
-    return folded.select(*KEY, quantity.cast(LongType()).alias("quantity")).filter(F.col("quantity").isNotNull())
 
 
 def carts_as_of(events: DataFrame, products: DataFrame, instant) -> DataFrame:

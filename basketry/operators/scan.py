@@ -30,7 +30,7 @@ def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000)
     if not stats["n"]:
         return 1
     spread = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, math.ceil(spread * rows_per_chunk / int(stats["n"])))
+    return min(max(1, math.ceil(spread * rows_per_chunk / int(stats["n"]))), 1 << 62)
 
 
 def _combine(how: str, a: Column, b: Column) -> Column:

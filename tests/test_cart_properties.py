@@ -44,8 +44,9 @@ def test_random_logs_match_model_whatever_order_and_partitioning(spark):
     events = spark.createDataFrame(data, schemas.CART_EVENTS)
     for parts in (1, 16):
         ev = events.repartition(parts)
-        got = {(r["session_id"], r["product_id"]): r["quantity"] for r in C.replay_carts(ev, products).collect()}
-        assert got == expected_carts
+        for width in (None, 4):
+            got = {(r["session_id"], r["product_id"]): r["quantity"] for r in C.replay_carts(ev, products, width).collect()}
+            assert got == expected_carts
         for width in (None, 5):
             audited = {r["seq"]: r["n_items"] for r in audit_checkouts(ev, products, width=width).collect()}
             assert audited == expected_checkouts

@@ -82,8 +82,10 @@ CASES = [
 @pytest.mark.parametrize("steps,expected", CASES)
 def test_hand_cases(spark, steps, expected):
     rows = [(7, (i + 1) * 10, op, pid, qty) for i, (op, pid, qty) in enumerate(steps)]
-    got = {r["product_id"]: r["quantity"] for r in C.replay_carts(events_df(spark, rows), products_df(spark)).collect()}
-    assert got == expected
+    for width in (None, 7, 10):
+        replayed = C.replay_carts(events_df(spark, rows), products_df(spark), width)
+        got = {r["product_id"]: r["quantity"] for r in replayed.collect()}
+        assert got == expected
     model_carts, model_checkouts = replay([(s, seq, op, pid, qty) for s, seq, op, pid, qty in rows], {1, 2})
     assert got == {p: q for (_, p), q in model_carts.items()}
     audited = {r["seq"]: r["n_items"] for r in audit_checkouts(events_df(spark, rows), products_df(spark), width=15).collect()}
