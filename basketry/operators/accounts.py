@@ -126,7 +126,9 @@ def judge_signups(signups: DataFrame, users: DataFrame) -> DataFrame:
         .when(F.col("_ek").isNotNull() & (F.col("seq") != F.col("_first")), "email_exists")
         .otherwise("created")
     )
-    return req.join(taken, "_ek", "left").join(firsts, "_ek", "left").withColumn("outcome", outcome)
+    # One row per address, so requests meet a single lookup table.
+    per_address = taken.join(firsts, "_ek", "full")
+    return req.join(per_address, "_ek", "left").withColumn("outcome", outcome)
 
 
 def created_accounts(judged_signups: DataFrame) -> DataFrame:
@@ -400,11 +402,11 @@ def replay_account_log(
     ).getField("d")
     status = F.when(exists_before(F.col("_verified_at")), F.lit(1)).otherwise(F.col("status")).cast(IntegerType())
 
+    # One row per token, so accounts meet a single token lookup table.
+    per_token = verified_at.join(resets_by_token, "_tok", "full")
     a = accounts.alias("a")
     final = (
-        a.join(verified_at, F.col("a.token") == verified_at["_tok"], "left")
-        .drop("_tok")
-        .join(resets_by_token, F.col("a.token") == resets_by_token["_tok"], "left")
+        a.join(per_token, F.col("a.token") == per_token["_tok"], "left")
         .drop("_tok")
         .join(latest_edit, F.col("a.id") == latest_edit["user_id"], "left")
         .select(

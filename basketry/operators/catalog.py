@@ -90,11 +90,16 @@ def export_catalog_pages(products: DataFrame, size: int = PAGE_SIZE) -> DataFram
     )
 
 
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """Product-page requests with the raw ``requested`` id and its whole value ``_id``."""
+    return requests.select("session_id", "seq", F.col("query").getItem("id").alias("requested")).withColumn(
+        "_id", whole_value("requested")
+    )
+
+
 def lookup_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Resolve product-page requests (``query['id']``) to the product shown."""
-    asked = requests.select(
-        "session_id", "seq", F.col("query").getItem("id").alias("requested")
-    ).withColumn("_id", whole_value("requested"))
+    asked = requested_ids(requests)
     p = products.select(F.col("id"), "name", "price")
     return asked.join(p, F.col("_id") == F.col("id"), "left").select(
         "session_id", "seq", "requested", F.col("id").isNotNull().alias("found"), "id", "name", "price"
@@ -108,20 +113,31 @@ def listing_page_number(query: str = "query") -> Column:
 
 
 def catalog_page_impressions(listing_requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """How often, and to how many sessions, each product was listed."""
-    asked = listing_requests.select("session_id", "seq", listing_page_number().alias("page")).filter(F.col("page") >= 1)
-    shown = asked.join(pages.select("id", "page"), "page")
-    return shown.groupBy("id").agg(
-        F.count("*").alias("impressions"), F.count_distinct("session_id").alias("sessions")
+    """How often, and to how many sessions, each product was listed.
+
+    Requests are first counted per (page, session), so a session that asks
+    for page 1 many times becomes one row before the join with the pages.
+    """
+    asked = (
+        listing_requests.select("session_id", listing_page_number().alias("page"))
+        .filter(F.col("page") >= 1)
+        .groupBy("page", "session_id")
+        .agg(F.count("*").alias("_n"))
     )
+    shown = asked.join(pages.select("id", "page"), "page")
+    return shown.groupBy("id").agg(F.sum("_n").alias("impressions"), F.count("*").alias("sessions"))
 
 
 def product_view_to_cart(products: DataFrame, lookups: DataFrame, events: DataFrame) -> DataFrame:
-    """Per product: detail views and valid adds, with distinct sessions."""
-    views = (
-        lookups.filter("found")
-        .groupBy("id")
-        .agg(F.count("*").alias("views"), F.count_distinct("session_id").alias("view_sessions"))
+    """Per product: detail views and valid adds, with distinct sessions.
+
+    ``lookups`` are product-page requests with the requested id in ``_id``
+    (see ``requested_ids``). Views and adds are aggregated per product before
+    they meet the catalog, so a popular product is one row in the join.
+    """
+    per_session = lookups.filter(F.col("_id").isNotNull()).groupBy("_id", "session_id").agg(F.count("*").alias("_n"))
+    views = per_session.groupBy(F.col("_id").alias("id")).agg(
+        F.sum("_n").alias("views"), F.count("*").alias("view_sessions")
     )
     adds = (
         events.filter((F.col("op") == "add") & (F.col("quantity") > 0))

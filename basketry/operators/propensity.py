@@ -48,35 +48,67 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
     )
 
     def before(df: DataFrame) -> DataFrame:
-        return df.join(first_try, "session_id", "left").filter(
-            F.col("_cutoff").isNull() | (F.col("seq") < F.col("_cutoff"))
+        # The rows are regrouped by (session, seq bucket) right after this join,
+        # so adaptive execution may split a very long session across tasks.
+        return (
+            df.join(first_try, "session_id", "left")
+            .filter(F.col("_cutoff").isNull() | (F.col("seq") < F.col("_cutoff")))
+            .withColumn("_part", F.pmod(F.col("seq"), F.lit(64)))
         )
 
     page = F.coalesce(F.col("query").getItem("page"), F.lit("home"))
-    browsing = before(shop).groupBy("session_id").agg(
-        F.count("*").alias("requests"),
-        F.count(F.when(page == "product", 1)).alias("product_views"),
-        F.count(F.when(page == "products", 1)).alias("listing_views"),
-        F.count(F.when(page == "cart", 1)).alias("cart_views"),
-        F.count_distinct(F.when(page == "product", F.col("query").getItem("id"))).alias("distinct_products_viewed"),
-        ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / F.lit(60_000_000)).alias("span_minutes"),
+    views = (
+        before(shop)
+        .groupBy("session_id", "_part")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count(F.when(page == "product", 1)).alias("product_views"),
+            F.count(F.when(page == "products", 1)).alias("listing_views"),
+            F.count(F.when(page == "cart", 1)).alias("cart_views"),
+            F.min("ts").alias("_first"),
+            F.max("ts").alias("_last"),
+        )
+        .groupBy("session_id")
+        .agg(
+            *[F.sum(c).alias(c) for c in ("requests", "product_views", "listing_views", "cart_views")],
+            ((F.unix_micros(F.max("_last")) - F.unix_micros(F.min("_first"))) / F.lit(60_000_000)).alias("span_minutes"),
+        )
     )
+    viewed = (
+        before(shop)
+        .filter(page == "product")
+        .groupBy("session_id", F.col("query").getItem("id").alias("_pid"))
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("session_id")
+        .agg(F.count("*").alias("distinct_products_viewed"))
+    )
+    browsing = views.join(viewed, "session_id", "left")
     raw_seq = F.floor(F.col("seq") / 2)
     cart = (
         before(events.withColumn("seq", raw_seq))
-        .groupBy("session_id")
+        .groupBy("session_id", "_part")
         .agg(
             F.count(F.when(F.col("op") == "add", 1)).alias("adds"),
             F.count(F.when(F.col("op") == "remove", 1)).alias("removes"),
             F.count(F.when(F.col("op") == "set", 1)).alias("updates"),
         )
+        .groupBy("session_id")
+        .agg(*[F.sum(c).alias(c) for c in ("adds", "removes", "updates")])
     )
     good = (
         before(valid.withColumn("seq", raw_seq))
+        .groupBy("session_id", "product_id")
+        .agg(F.count("*").alias("_n"))
+        .groupBy("session_id")
+        .agg(F.sum("_n").alias("valid_adds"), F.count("*").alias("distinct_products_added"))
+    )
+    acct = (
+        before(account)
+        .groupBy("session_id", "_part")
+        .agg(F.count("*").alias("_n"))
         .groupBy("session_id")
-        .agg(F.count("*").alias("valid_adds"), F.count_distinct("product_id").alias("distinct_products_added"))
+        .agg(F.sum("_n").alias("account_requests"))
     )
-    acct = before(account).groupBy("session_id").agg(F.count("*").alias("account_requests"))
     out = browsing
     for part in (cart, good, acct):
         out = out.join(part, "session_id", "left")

@@ -94,8 +94,7 @@ def catalog_page_impressions(spark: SparkSession, root: str) -> DataFrame:
 def product_view_to_cart(spark: SparkSession, root: str) -> DataFrame:
     """Per product: detail-page views against valid adds to cart, with distinct sessions."""
     s = Store(spark, root)
-    lookups = K.lookup_products(_page_requests(s, "product"), s.products())
-    return K.product_view_to_cart(s.products(), lookups, s.cart_events())
+    return K.product_view_to_cart(s.products(), K.requested_ids(_page_requests(s, "product")), s.cart_events())
 
 
 def _entries(s: Store) -> DataFrame:

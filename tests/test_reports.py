@@ -121,3 +121,36 @@ def test_session_funnel_flags(spark, odd):
         assert (r["valid_add"], r["checkout"], r["accepted"]) == (sid in added, sid in tried, sid in accepted)
         reached = [st for st in ("listing", "product", "valid_add", "checkout", "accepted") if r[st]]
         assert r["furthest"] == (reached[-1] if reached else "none")
+
+
+def test_product_view_to_cart_counts(spark, odd):
+    import math
+    import re
+
+    from basketry.functions import NUMERIC_PATTERN
+    from basketry.plans import catalog
+
+    numeric = re.compile(NUMERIC_PATTERN, re.ASCII)
+    s = Store(spark, odd)
+    ids = {r["id"] for r in s.products().select("id").collect()}
+    views, view_sessions = defaultdict(int), defaultdict(set)
+    for r in s.shop_requests().collect():
+        if r["query"].get("page") != "product":
+            continue
+        t = r["query"].get("id")
+        if t is None or not numeric.match(t):
+            continue
+        v = float(t.strip())
+        if math.isfinite(v) and v == math.floor(v) and int(v) in ids:
+            views[int(v)] += 1
+            view_sessions[int(v)].add(r["session_id"])
+    adds, add_sessions, units = defaultdict(int), defaultdict(set), defaultdict(int)
+    for r in s.cart_events().collect():
+        if r["op"] == "add" and r["quantity"] is not None and r["quantity"] > 0 and r["product_id"] in ids:
+            adds[r["product_id"]] += 1
+            add_sessions[r["product_id"]].add(r["session_id"])
+            units[r["product_id"]] += r["quantity"]
+    got = {r["id"]: tuple(r)[1:] for r in catalog.product_view_to_cart(spark, odd).collect()}
+    assert got == {
+        p: (views[p], len(view_sessions[p]), adds[p], len(add_sessions[p]), units[p]) for p in ids
+    }
