@@ -161,8 +161,12 @@ def add_to_carts(carts: DataFrame, adds: DataFrame) -> DataFrame:
 
 
 def remove_from_carts(carts: DataFrame, removes: DataFrame) -> DataFrame:
-    """Delete every line some remove targets; absent lines are ignored."""
-    return carts.join(removes.select(*KEY), KEY, "left_anti")
+    """Delete every line some remove targets; absent lines are ignored.
+
+    Removes are reduced to one row per line first, so a line removed many
+    times is a single key on the anti-join's lookup side.
+    """
+    return carts.join(removes.select(*KEY).distinct(), KEY, "left_anti")
 
 
 def update_quantities(carts: DataFrame, sets: DataFrame) -> DataFrame:
