@@ -149,9 +149,9 @@ def _fold_adds(adds: DataFrame, lines: DataFrame, width: int | None) -> DataFram
     )
 
 
-def carts_as_of(events: DataFrame, products: DataFrame, instant) -> DataFrame:
+def carts_as_of(events: DataFrame, products: DataFrame, instant, width: int | None = None) -> DataFrame:
     """Carts as they stood at ``instant``: only events served before it count."""
-    return replay_carts(events.filter(F.col("ts") < F.lit(instant)), products)
+    return replay_carts(events.filter(F.col("ts") < F.lit(instant)), products, width)
 
 
 def add_to_carts(carts: DataFrame, adds: DataFrame) -> DataFrame:
@@ -179,7 +179,9 @@ def update_quantities(carts: DataFrame, sets: DataFrame) -> DataFrame:
     return carts.join(latest, KEY, "left").select(*KEY, F.coalesce(F.col("latest.q"), F.col("quantity")).alias("quantity"))
 
 
-def apply_cart_changes(previous: DataFrame, later_events: DataFrame, products: DataFrame) -> DataFrame:
+def apply_cart_changes(
+    previous: DataFrame, later_events: DataFrame, products: DataFrame, width: int | None = None
+) -> DataFrame:
     """Carts after ``later_events``, starting from the ``previous`` carts.
 
     Each previous line enters the replay as an add of its quantity ordered
@@ -194,7 +196,7 @@ def apply_cart_changes(previous: DataFrame, later_events: DataFrame, products: D
         "product_id",
         "quantity",
     )
-    return replay_carts(seeded.unionByName(later_events.select(*seeded.columns)), products)
+    return replay_carts(seeded.unionByName(later_events.select(*seeded.columns)), products, width)
 
 
 def priced_cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:

@@ -83,14 +83,14 @@ def top_cart_products(spark: SparkSession, root: str) -> DataFrame:
 def carts_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Every session's cart as it stood at a fixed instant, late-arriving events included."""
     s = Store(spark, root)
-    return C.carts_as_of(s.cart_events(), s.products(), AS_OF_INSTANT)
+    return C.carts_as_of(s.cart_events(), s.products(), AS_OF_INSTANT, s.seq_width)
 
 
 def _snapshot_and_changes(s: Store) -> tuple[DataFrame, DataFrame]:
     events = s.cart_events()
     before = events.filter(F.col("ts") < F.lit(CHANGES_CUTOFF))
     after = events.filter(F.col("ts") >= F.lit(CHANGES_CUTOFF))
-    snapshot = s.publish("carts_snapshot", C.replay_carts(before, s.products()))
+    snapshot = s.publish("carts_snapshot", C.replay_carts(before, s.products(), s.seq_width))
     return snapshot, after
 
 
@@ -126,30 +126,31 @@ def apply_cart_changes(spark: SparkSession, root: str) -> DataFrame:
     events = s.cart_events()
     from basketry.sources import read_version, write_version
 
-    write_version(C.replay_carts(events.filter(F.col("ts") < F.lit(CHANGES_CUTOFF)), s.products()), carts_dir, 1)
+    before = events.filter(F.col("ts") < F.lit(CHANGES_CUTOFF))
+    write_version(C.replay_carts(before, s.products(), s.seq_width), carts_dir, 1)
     previous = read_version(spark, carts_dir, 1)
     later = events.filter(F.col("ts") >= F.lit(CHANGES_CUTOFF))
-    write_version(C.apply_cart_changes(previous, later, s.products()), carts_dir, 2)
+    write_version(C.apply_cart_changes(previous, later, s.products(), s.seq_width), carts_dir, 2)
     return read_version(spark, carts_dir, 2)
 
 
 def audit_checkouts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every checkout: accepted when the session's cart held a line at that moment."""
     s = Store(spark, root)
-    return _audit(s.cart_events(), s.products())
+    return _audit(s.cart_events(), s.products(), s.seq_width)
 
 
 def daily_checkout_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: accepted and refused checkouts and sessions that got through."""
     s = Store(spark, root)
-    return _daily(_audit(s.cart_events(), s.products()))
+    return _daily(_audit(s.cart_events(), s.products(), s.seq_width))
 
 
 def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
     """Sessions left with a filled cart and no accepted checkout after their last cart change."""
     s = Store(spark, root)
     values = C.cart_values(s.carts().select("session_id").distinct(), s.carts(), s.products())
-    return _abandoned(values, s.cart_events(), _audit(s.cart_events(), s.products()))
+    return _abandoned(values, s.cart_events(), _audit(s.cart_events(), s.products(), s.seq_width))
 
 
 def checkout_propensity(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +159,7 @@ def checkout_propensity(spark: SparkSession, root: str) -> DataFrame:
 
     s = Store(spark, root)
     events = s.cart_events()
-    audited = _audit(events, s.products())
+    audited = _audit(events, s.products(), s.seq_width)
     labels = audited.groupBy("session_id").agg(F.max(F.col("accepted").cast("double")).alias("label"))
     features = session_features(s.shop_requests(), s.account_requests(), events, C.valid_adds(events, s.products()))
     return s.publish("checkout_propensity", _score(features, labels))
@@ -170,4 +171,4 @@ def session_funnel(spark: SparkSession, root: str) -> DataFrame:
 
     s = Store(spark, root)
     events = s.cart_events()
-    return _funnel(s.raw_shop_requests(), C.valid_adds(events, s.products()), _audit(events, s.products()))
+    return _funnel(s.raw_shop_requests(), C.valid_adds(events, s.products()), _audit(events, s.products(), s.seq_width))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.cart_events import decode_cart_requests, distinct_events
 from basketry.operators.carts import replay_carts
+from basketry.operators.scan import chunk_width
 from basketry.session import new_run_folder
 from basketry.sources import (
     clean_account_requests,
@@ -102,9 +103,14 @@ class Store:
         """Typed cart events of both logs, written once per run."""
         return self._cart_events
 
+    @cached_property
+    def seq_width(self) -> int:
+        """Width of the seq chunks the cart jobs split long sessions and lines into."""
+        return chunk_width(self.cart_events(), "seq")
+
     @cached_property
     def _carts(self) -> DataFrame:
-        return self.publish("carts", replay_carts(self.cart_events(), self.products()))
+        return self.publish("carts", replay_carts(self.cart_events(), self.products(), self.seq_width))
 
     def carts(self) -> DataFrame:
         """Final carts of all sessions, written once per run."""
