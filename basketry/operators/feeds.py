@@ -29,6 +29,23 @@ def flatten_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def flatten_catalog_files(files: DataFrame) -> DataFrame:
+    """One row per entry of catalog files read by ``read_catalog_json``.
+
+    Keeps the file's ``source`` and the entry's 1-based ``position``; files
+    with an empty or missing array give no rows.
+    """
+    return files.select("source", F.posexplode("products").alias("pos", "entry")).select(
+        "source",
+        (F.col("pos") + 1).cast(IntegerType()).alias("position"),
+        "entry.id",
+        "entry.title",
+        "entry.image",
+        "entry.price",
+        "entry.category",
+    )
+
+
 def winning_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of every non-null product id, with its ``feed_id``."""
     newest = F.max(
