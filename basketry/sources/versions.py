@@ -51,6 +51,11 @@ def committed_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return out
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder`` (empty when it is missing)."""
+    return _children(spark, folder)
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
     versions = committed_versions(spark, table_dir)
     if not versions:

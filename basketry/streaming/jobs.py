@@ -28,7 +28,7 @@ from basketry.operators.carts import replay_carts
 from basketry.operators.checkouts import audit_checkouts
 from basketry.session import new_run_folder
 from basketry.sources import read_products, read_users, table_path
-from basketry.sources.versions import committed_versions, write_version
+from basketry.sources.versions import committed_versions, subfolders, write_version
 
 _BATCH = "_batch"
 
@@ -83,17 +83,19 @@ def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tup
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
-    """All committed micro-batch versions of a table, with their batch id."""
+    """All committed micro-batch versions of a table, with their batch id.
+
+    One read over all committed folders (not a union per batch), so the plan
+    stays small however many micro-batches have run; the batch id comes from
+    each file's version folder.
+    """
     versions = committed_versions(spark, table_dir)
     if not versions:
         if schema is None:
             raise FileNotFoundError(table_dir)
         return spark.createDataFrame([], schema).withColumn(_BATCH, F.lit(None).cast(LongType()))
-    parts = [spark.read.parquet(path).withColumn(_BATCH, F.lit(n).cast(LongType())) for n, path in sorted(versions.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    batch = F.regexp_extract(F.input_file_name(), r"/v(\d{6})/attempt-", 1).cast(LongType())
+    return spark.read.parquet(*[versions[n] for n in sorted(versions)]).withColumn(_BATCH, batch)
 
 
 def latest_rows(snapshots: DataFrame, key: list[str]) -> DataFrame:
@@ -180,11 +182,21 @@ def session_bucket() -> F.Column:
 
 
 def _history(spark: SparkSession, events_dir: str, batch_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The touched sessions of a stored micro-batch and their full event history."""
+    """The touched sessions of a stored micro-batch and their full event history.
+
+    Only the bucket folders of the touched sessions are read, from every
+    committed micro-batch, in one scan.
+    """
     touched = batch_events.select("session_id").distinct()
     # At most SESSION_BUCKETS small integers.
-    buckets = [r[0] for r in batch_events.select("bucket").distinct().collect()]
-    stored = read_batches(spark, events_dir).filter(F.col("bucket").isin(buckets)).drop(_BATCH, "bucket")
+    wanted = {f"bucket={r[0]}" for r in batch_events.select("bucket").distinct().collect()}
+    folders = [
+        f"{attempt}/{name}"
+        for _, attempt in sorted(committed_versions(spark, events_dir).items())
+        for name in subfolders(spark, attempt)
+        if name in wanted
+    ]
+    stored = spark.read.parquet(*folders).select(*EVENT_COLUMNS)
     return touched, stored.join(touched, "session_id", "left_semi")
 
 
