@@ -20,7 +20,6 @@ from basketry.operators.carts import replay_carts
 from basketry.operators.scan import chunk_width
 from basketry.session import new_run_folder
 from basketry.sources import (
-    clean_account_requests,
     distinct_requests,
     read_account_requests,
     read_catalog_feed,
@@ -65,9 +64,6 @@ class Store:
         """The account log with one row per request, known ops or not."""
         return distinct_requests(self.raw_account_requests())
 
-    def known_account_requests(self) -> DataFrame:
-        return clean_account_requests(self.raw_account_requests())[0]
-
     def account_ops(self, op: str) -> DataFrame:
         """Distinct account requests of one op."""
         raw = self.raw_account_requests().filter(F.col("op") == F.lit(op))
