@@ -143,3 +143,29 @@ def session_funnel(shop: DataFrame, valid_adds: DataFrame, audited: DataFrame) -
     for step in FUNNEL_STEPS:
         furthest = F.when(F.col(step), F.lit(step)).otherwise(furthest)
     return joined.select("session_id", *flags).withColumn("furthest", furthest)
+
+
+def funnel_step_latency(shop: DataFrame, valid_adds: DataFrame, audited: DataFrame) -> DataFrame:
+    """Per session with a listing view: seconds from its first listing view to
+    its first valid add and to its first accepted checkout (null when the step
+    never came, or came before the first listing view)."""
+    from basketry.functions.time import seconds_between
+
+    listed = (
+        shop.filter(F.col("query").getItem("page") == "products")
+        .groupBy("session_id")
+        .agg(F.min("ts").alias("first_listing_ts"))
+    )
+    added = valid_adds.groupBy("session_id").agg(F.min("ts").alias("first_add_ts"))
+    accepted = audited.filter("accepted").groupBy("session_id").agg(F.min("ts").alias("first_accepted_ts"))
+    joined = listed.join(added, "session_id", "left").join(accepted, "session_id", "left")
+
+    def after_listing(ts: str) -> F.Column:
+        return F.when(F.col(ts) >= F.col("first_listing_ts"), seconds_between("first_listing_ts", ts))
+
+    return joined.select(
+        "session_id",
+        "first_listing_ts",
+        after_listing("first_add_ts").alias("seconds_to_add"),
+        after_listing("first_accepted_ts").alias("seconds_to_checkout"),
+    )

@@ -172,3 +172,13 @@ def session_funnel(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     events = s.cart_events()
     return _funnel(s.raw_shop_requests(), C.valid_adds(events, s.products()), _audit(events, s.products(), s.seq_width))
+
+
+def funnel_step_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from a session's first listing view to its first valid add and first accepted checkout."""
+    from basketry.operators.checkouts import funnel_step_latency as _latency
+
+    s = Store(spark, root)
+    events = s.cart_events()
+    audited = _audit(events, s.products(), s.seq_width)
+    return _latency(s.raw_shop_requests(), C.valid_adds(events, s.products()), audited)

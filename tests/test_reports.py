@@ -154,3 +154,30 @@ def test_product_view_to_cart_counts(spark, odd):
     assert got == {
         p: (views[p], len(view_sessions[p]), adds[p], len(add_sessions[p]), units[p]) for p in ids
     }
+
+
+def test_funnel_step_latency(spark, odd):
+    s = Store(spark, odd)
+    first_listing = {}
+    for r in s.raw_shop_requests().collect():
+        if r["query"].get("page") == "products":
+            first_listing[r["session_id"]] = min(first_listing.get(r["session_id"], r["ts"]), r["ts"])
+    ids = {r["id"] for r in s.products().select("id").collect()}
+    first_add = {}
+    for r in s.cart_events().collect():
+        if r["op"] == "add" and r["product_id"] in ids and (r["quantity"] or 0) > 0:
+            first_add[r["session_id"]] = min(first_add.get(r["session_id"], r["ts"]), r["ts"])
+    first_ok = {}
+    for r in carts.audit_checkouts(spark, odd).collect():
+        if r["accepted"]:
+            first_ok[r["session_id"]] = min(first_ok.get(r["session_id"], r["ts"]), r["ts"])
+
+    def gap(start, end):
+        if end is None or end < start:
+            return None
+        return int((end - start).total_seconds())
+
+    got = {r["session_id"]: (r["seconds_to_add"], r["seconds_to_checkout"]) for r in carts.funnel_step_latency(spark, odd).collect()}
+    assert got == {
+        sid: (gap(t, first_add.get(sid)), gap(t, first_ok.get(sid))) for sid, t in first_listing.items()
+    }
