@@ -181,22 +181,57 @@ def session_bucket() -> F.Column:
     return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).cast("int")
 
 
-def _history(spark: SparkSession, events_dir: str, batch_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+# Every COMPACT_EVERY micro-batches the stored batch versions are merged into
+# one compacted version, numbered by the last batch it holds, so a history
+# read lists at most that many batch folders besides the compacted one.
+COMPACT_EVERY = 32
+
+
+def _event_roots(spark: SparkSession, events_dir: str) -> tuple[int, list[str]]:
+    """The last batch held by the latest compacted version, and the folders to read."""
+    compacted = committed_versions(spark, f"{events_dir}_compacted")
+    upto = max(compacted) if compacted else -1
+    later = [folder for n, folder in sorted(committed_versions(spark, events_dir).items()) if n > upto]
+    return upto, ([compacted[upto]] if compacted else []) + later
+
+
+def _bucket_folders(spark: SparkSession, roots: list[str], wanted: set[str] | None = None) -> list[str]:
+    return [f"{root}/{name}" for root in roots for name in subfolders(spark, root) if wanted is None or name in wanted]
+
+
+def compact_events(spark: SparkSession, events_dir: str, every: int = COMPACT_EVERY) -> None:
+    """Merge the stored batch versions once ``every`` of them follow the last compaction."""
+    upto, roots = _event_roots(spark, events_dir)
+    batches = committed_versions(spark, events_dir)
+    later = [n for n in batches if n > upto]
+    if len(later) < every:
+        return
+    folders = _bucket_folders(spark, roots)
+    if not folders:
+        return
+    merged = (
+        spark.read.parquet(*folders)
+        .select(*EVENT_COLUMNS)
+        .withColumn("bucket", session_bucket())
+        .repartition("bucket")
+    )
+    _write_batch(merged, f"{events_dir}_compacted", max(later), ("bucket",))
+
+
+def _history(spark: SparkSession, events_dir: str, batch_events: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """The touched sessions of a stored micro-batch and their full event history.
 
-    Only the bucket folders of the touched sessions are read, from every
-    committed micro-batch, in one scan.
+    Only the bucket folders of the touched sessions are read, from the latest
+    compacted version and the batches after it, in one scan. None when the
+    micro-batch held no events.
     """
     touched = batch_events.select("session_id").distinct()
     # At most SESSION_BUCKETS small integers.
     wanted = {f"bucket={r[0]}" for r in batch_events.select("bucket").distinct().collect()}
-    folders = [
-        f"{attempt}/{name}"
-        for _, attempt in sorted(committed_versions(spark, events_dir).items())
-        for name in subfolders(spark, attempt)
-        if name in wanted
-    ]
-    stored = spark.read.parquet(*folders).select(*EVENT_COLUMNS)
+    if not wanted:
+        return None
+    _, roots = _event_roots(spark, events_dir)
+    stored = spark.read.parquet(*_bucket_folders(spark, roots, wanted)).select(*EVENT_COLUMNS)
     return touched, stored.join(touched, "session_id", "left_semi")
 
 
@@ -220,7 +255,9 @@ def cart_snapshots(history: DataFrame, touched: DataFrame, products: DataFrame)
     )
 
 
-def _rederive(spark: SparkSession, root: str, run: str, derive, key: list[str]) -> DataFrame:
+def _rederive(
+    spark: SparkSession, root: str, run: str, derive, key: list[str], compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Run a stream that stores events and re-derives the touched sessions."""
     products = read_products(spark, root)
     events = cart_event_stream(shop_stream(spark, root), account_stream(spark, root))
@@ -228,35 +265,48 @@ def _rederive(spark: SparkSession, root: str, run: str, derive, key: list[str])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("bucket", session_bucket()).repartition("bucket")
+        stored_schema = bucketed.schema
         folder = _write_batch(bucketed, events_dir, batch_id, ("bucket",))
-        touched, history = _history(spark, events_dir, spark.read.parquet(folder))
-        _write_batch(derive(history, touched, products), out, batch_id)
+        compact_events(spark, events_dir, compact_every)
+        found = _history(spark, events_dir, spark.read.schema(stored_schema).parquet(folder))
+        if found is not None:
+            touched, history = found
+            _write_batch(derive(history, touched, products), out, batch_id)
 
     run_until_caught_up(events.writeStream.outputMode("append").foreachBatch(publish), f"{run}/_checkpoint")
     return latest_rows(read_batches(spark, out), key)
 
 
-def live_carts(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+def live_carts(
+    spark: SparkSession, root: str, run_folder: str | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     run = run_folder or new_run_folder(spark, "stream-carts")
-    return _rederive(spark, root, run, cart_snapshots, ["session_id"])
+    return _rederive(spark, root, run, cart_snapshots, ["session_id"], compact_every)
 
 
-def stream_carts(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+def stream_carts(
+    spark: SparkSession, root: str, run_folder: str | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Every session's live cart, emptied carts included, equal to the replay."""
-    return live_carts(spark, root, run_folder).select("session_id", "last_seq", "product_ids", "quantities", "n_items")
+    live = live_carts(spark, root, run_folder, compact_every)
+    return live.select("session_id", "last_seq", "product_ids", "quantities", "n_items")
 
 
-def stream_cart_subtotals(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+def stream_cart_subtotals(
+    spark: SparkSession, root: str, run_folder: str | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Live cart value per session, priced against the static catalog."""
-    return live_carts(spark, root, run_folder).select("session_id", "n_items", "subtotal")
+    return live_carts(spark, root, run_folder, compact_every).select("session_id", "n_items", "subtotal")
 
 
 def _checkout_snapshots(history: DataFrame, touched: DataFrame, products: DataFrame) -> DataFrame:
     return audit_checkouts(history, products)
 
 
-def stream_checkout_attempts(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+def stream_checkout_attempts(
+    spark: SparkSession, root: str, run_folder: str | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Checkout judgments kept current as (possibly late) events arrive."""
     run = run_folder or new_run_folder(spark, "stream-checkouts")
-    judged = _rederive(spark, root, run, _checkout_snapshots, ["seq"])
+    judged = _rederive(spark, root, run, _checkout_snapshots, ["seq"], compact_every)
     return judged.select("session_id", "seq", "ts", "n_items", "accepted")

@@ -1,3 +1,4 @@
+import functools
 import os
 import shutil
 import tempfile
@@ -106,3 +107,19 @@ def test_stream_hourly_activity_applies_the_lateness_rule(spark, odd, restarted)
         .agg(F.count("*").alias("events"))
     )
     assert got == as_set(expected)
+
+
+@pytest.mark.parametrize("job", ["stream_carts", "stream_checkout_attempts"])
+def test_compacted_event_history_gives_the_same_answers(spark, odd, restarted, job):
+    # Compact after every micro-batch, so later batches read compacted history.
+    compacting = functools.partial(getattr(jobs, job), compact_every=1)
+    got = as_set(restarted(spark, compacting))
+    expected = carts.audit_checkouts(spark, odd) if job == "stream_checkout_attempts" else None
+    if expected is not None:
+        assert got == as_set(expected)
+    else:
+        lines = {}
+        for r in got:
+            for p, q in zip(r[2], r[3]):
+                lines[(r[0], p)] = q
+        assert lines == {(r["session_id"], r["product_id"]): r["quantity"] for r in Store(spark, odd).carts().collect()}
