@@ -60,16 +60,43 @@ def running_aggregate(
     integer column. ``width`` is the chunk width in order units; by default
     it is derived from the data.
     """
-    if how not in ("sum", "max"):
-        raise ValueError("how must be 'sum' or 'max'")
+    return running_aggregates(df, keys, order_col, [(value_col, out_col, how)], inclusive, width)
+
+
+def running_aggregates(
+    df: DataFrame,
+    keys: list[str],
+    order_col: str,
+    specs: list[tuple[str, str, str]],
+    inclusive: bool = True,
+    width: int | None = None,
+) -> DataFrame:
+    """Several running aggregates in one pass: ``specs`` holds (value_col, out_col, how).
+
+    One chunk summary, one carry window and one join serve every value, so
+    chaining many running values does not repeat the input plan.
+    """
+    for _, _, how in specs:
+        if how not in ("sum", "max"):
+            raise ValueError("how must be 'sum' or 'max'")
     if width is None:
         width = chunk_width(df, order_col)
     chunked = df.withColumn(_CHUNK, F.expr(f"`{order_col}` div {int(width)}"))
-    totals = chunked.groupBy(*keys, _CHUNK).agg(_agg(how, F.col(value_col)).alias(_TOTAL))
+    totals = chunked.groupBy(*keys, _CHUNK).agg(
+        *[_agg(how, F.col(value)).alias(f"{_TOTAL}{i}") for i, (value, _, how) in enumerate(specs)]
+    )
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, _CHUNK, _agg(how, F.col(_TOTAL)).over(earlier).alias(_CARRY))
+    carry = totals.select(
+        *keys,
+        _CHUNK,
+        *[_agg(how, F.col(f"{_TOTAL}{i}")).over(earlier).alias(f"{_CARRY}{i}") for i, (_, _, how) in enumerate(specs)],
+    )
     end = 0 if inclusive else -1
     within = Window.partitionBy(*keys, _CHUNK).orderBy(order_col).rangeBetween(Window.unboundedPreceding, end)
     joined = chunked.join(carry, [*keys, _CHUNK], "inner")
-    running = _combine(how, F.col(_CARRY), _agg(how, F.col(value_col)).over(within))
-    return joined.withColumn(out_col, running).drop(_CHUNK, _CARRY)
+    running = [
+        _combine(how, F.col(f"{_CARRY}{i}"), _agg(how, F.col(value)).over(within)).alias(out)
+        for i, (value, out, how) in enumerate(specs)
+    ]
+    outs = {out for _, out, _ in specs}
+    return joined.select(*[c for c in df.columns if c not in outs], *running)

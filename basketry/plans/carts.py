@@ -182,3 +182,11 @@ def funnel_step_latency(spark: SparkSession, root: str) -> DataFrame:
     events = s.cart_events()
     audited = _audit(events, s.products(), s.seq_width)
     return _latency(s.raw_shop_requests(), C.valid_adds(events, s.products()), audited)
+
+
+def cart_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every cart line's presence intervals: opened, closed (and how), adds, sets, quantity."""
+    from basketry.operators.cart_history import cart_line_history as _history
+
+    s = Store(spark, root)
+    return _history(s.cart_events(), s.products(), s.seq_width)

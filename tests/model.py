@@ -152,3 +152,41 @@ def session_users(users, requests):
         elif r["op"] == "logout":
             state[r["session_id"]] = (None, r["seq"])
     return state
+
+
+def line_intervals(events, product_ids):
+    """Presence intervals of every cart line, replaying one event at a time.
+
+    Rows: (session, product, opened, closed, closed_by, adds, units, sets, quantity).
+    """
+    by_session = defaultdict(list)
+    for e in events:
+        by_session[e[0]].append(e)
+    out = []
+    for session, evs in by_session.items():
+        open_lines = {}
+
+        def close(pid, seq, how):
+            iv = open_lines.pop(pid)
+            out.append((session, pid, iv["opened"], seq, how, iv["adds"], iv["units"], iv["sets"], iv["q"]))
+
+        for _, seq, op, pid, qty in sorted(evs, key=lambda e: e[1]):
+            if op == "add":
+                if pid is not None and pid in product_ids and qty is not None and qty > 0:
+                    iv = open_lines.setdefault(pid, dict(opened=seq, adds=0, units=0, sets=0, q=0))
+                    iv["adds"] += 1
+                    iv["units"] += qty
+                    iv["q"] += qty
+            elif op == "set":
+                if pid in open_lines and qty is not None and qty > 0:
+                    open_lines[pid]["sets"] += 1
+                    open_lines[pid]["q"] = qty
+            elif op == "remove":
+                if pid in open_lines:
+                    close(pid, seq, "remove")
+            elif op == "clear":
+                for p in list(open_lines):
+                    close(p, seq, "clear")
+        for p in list(open_lines):
+            close(p, None, None)
+    return out

@@ -135,3 +135,47 @@ def test_decode_number_rules(spark):
     ]
     for r in reqs:
         assert all(e[0] != "none" for e in decode_request(r[1], r[5], r[6]))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_line_history_matches_sequential_model(spark, request, which):
+    from basketry.operators.cart_history import cart_line_history
+
+    from model import line_intervals
+
+    root = request.getfixturevalue(which)
+    store = Store(spark, root)
+    ids = {r["id"] for r in read_products(spark, root).select("id").collect()}
+    expected = sorted(line_intervals(model_events(spark, root), ids), key=lambda r: (r[0], r[1], r[2]))
+    for width in (None, 7, 10**11):
+        got = cart_line_history(store.cart_events(), read_products(spark, root), width=width)
+        rows = sorted((tuple(r) for r in got.collect()), key=lambda r: (r[0], r[1], r[2]))
+        assert rows == expected
+
+
+def test_line_history_small_log(spark):
+    from basketry.operators.cart_history import cart_line_history
+
+    products = spark.createDataFrame([(1,), (2,)], "id bigint")
+    rows = [
+        (10, 1, "set", 1, 9),  # line absent: ignored
+        (10, 2, "add", 1, 2),
+        (10, 3, "add", 2, 1),
+        (10, 4, "set", 1, 5),
+        (10, 5, "add", 1, 1),
+        (10, 6, "remove", 1, None),
+        (10, 7, "remove", 1, None),  # already gone
+        (10, 8, "add", 1, 3),
+        (10, 9, "clear", None, None),
+        (10, 10, "add", 3, 4),  # unknown product
+        (10, 11, "add", 2, 0),  # not positive
+        (10, 12, "add", 2, 2),
+        (20, 1, "clear", None, None),
+    ]
+    got = sorted(tuple(r) for r in cart_line_history(events_df(spark, rows), products, width=3).collect())
+    assert got == [
+        (10, 1, 2, 6, "remove", 2, 3, 1, 6),
+        (10, 1, 8, 9, "clear", 1, 3, 0, 3),
+        (10, 2, 3, 9, "clear", 1, 1, 0, 1),
+        (10, 2, 12, None, None, 1, 2, 0, 2),
+    ]
