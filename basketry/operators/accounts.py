@@ -420,3 +420,32 @@ def replay_account_log(
         )
     )
     return final, judged
+
+
+def repeated_signup_attempts(judged_signups: DataFrame) -> DataFrame:
+    """Per address with a refused sign-up: how often, and why, sign-up failed.
+
+    Columns: address (the address key), attempts, mismatched (password and
+    confirmation differed), taken (address already held), refused_before_created
+    (refusals before the request that created the account, or all of them when
+    none did), created_seq (null when no sign-up created it) and
+    registered_before (the address belonged to a user before the log).
+    Every judged row already carries its address's creating request, so this
+    is one grouped aggregate, combined map-side for a heavily retried address.
+    """
+    creator = F.when(F.col("_taken").isNull(), F.col("_first"))
+    refused = F.col("outcome") != "created"
+    before = refused & (creator.isNull() | (F.col("seq") < creator))
+    per_address = (
+        judged_signups.filter(F.col("_ek").isNotNull())
+        .groupBy(F.col("_ek").alias("address"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count(F.when(F.col("outcome") == "password_mismatch", 1)).alias("mismatched"),
+            F.count(F.when(F.col("outcome") == "email_exists", 1)).alias("taken"),
+            F.count(F.when(before, 1)).alias("refused_before_created"),
+            F.min(F.when(F.col("outcome") == "created", F.col("seq"))).alias("created_seq"),
+            F.max(F.col("_taken").isNotNull()).alias("registered_before"),
+        )
+    )
+    return per_address.filter((F.col("mismatched") + F.col("taken")) > 0)

@@ -203,3 +203,9 @@ def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     )
     edges = by_token.unionByName(by_email).unionByName(by_session)
     return component_sizes(connected_components(edges))
+
+
+def repeated_signup_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses whose sign-ups were refused (mismatch or taken), and whether one finally succeeded."""
+    s = Store(spark, root)
+    return A.repeated_signup_attempts(A.judge_signups(s.account_ops("signup"), s.users()))

@@ -155,3 +155,34 @@ def test_outbox_bodies_carry_tokens(spark):
     assert sorted((r["kind"], r["recipient"], r["token"]) for r in box) == [
         ("reset", "cy@example.com", "shared"), ("verify", "n@example.com", "tok-new")]
     assert all(r["token"] in r["body"] for r in box)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_repeated_signup_attempts_match_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    users = [r.asDict() for r in read_users(spark, root).collect()]
+    reqs = distinct_requests(read_account_requests(spark, root))
+    _, outcomes = replay_accounts(users, [r.asDict() for r in reqs.collect()])
+    held = {u["email"].lower() for u in users if u["email"] is not None}
+    by_address = {}
+    for r in ops(reqs, "signup").collect():
+        if r["email"] is not None:
+            by_address.setdefault(r["email"].lower(), []).append((r["seq"], outcomes[r["seq"]]))
+    expected = set()
+    for address, rows in by_address.items():
+        created = [seq for seq, o in rows if o == "created"]
+        refused = [seq for seq, o in rows if o != "created"]
+        if refused:
+            first = min(created) if created else None
+            expected.add((
+                address,
+                len(rows),
+                sum(o == "password_mismatch" for _, o in rows),
+                sum(o == "email_exists" for _, o in rows),
+                sum(first is None or seq < first for seq in refused),
+                first,
+                address in held,
+            ))
+    got = A.repeated_signup_attempts(A.judge_signups(ops(reqs, "signup"), read_users(spark, root)))
+    assert {tuple(r) for r in got.collect()} == expected
+    assert expected
