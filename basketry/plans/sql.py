@@ -257,6 +257,36 @@ UNION ALL
 SELECT seq, full_name, email, password_digest, 0, token, NULL FROM created
 """
 
+# Per address with a refused sign-up: attempts, refusals by reason, refusals
+# before the creating request, that request, and whether a user held it first.
+REPEATED_SIGNUP_ATTEMPTS = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests WHERE op = 'signup'),
+     j AS (SELECT seq, lower(email) AS address,
+                  NOT coalesce(password_digest = confirm_digest, false) AS mismatched
+           FROM r WHERE email IS NOT NULL),
+     held AS (SELECT DISTINCT lower(email) AS address FROM users WHERE email IS NOT NULL),
+     firsts AS (SELECT address, min(seq) AS first_seq FROM j WHERE NOT mismatched GROUP BY 1),
+     o AS (
+       SELECT j.address, j.seq, h.address IS NOT NULL AS registered_before,
+              CASE WHEN j.mismatched THEN 'password_mismatch'
+                   WHEN h.address IS NOT NULL OR j.seq <> f.first_seq THEN 'email_exists'
+                   ELSE 'created' END AS outcome
+       FROM j LEFT JOIN firsts f USING (address) LEFT JOIN held h USING (address)
+     ),
+     made AS (SELECT address, min(seq) AS created_seq FROM o WHERE outcome = 'created' GROUP BY 1)
+SELECT o.address,
+       count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE outcome = 'password_mismatch')::BIGINT AS mismatched,
+       count(*) FILTER (WHERE outcome = 'email_exists')::BIGINT AS taken,
+       count(*) FILTER (WHERE outcome <> 'created' AND (m.created_seq IS NULL OR o.seq < m.created_seq))::BIGINT
+         AS refused_before_created,
+       any_value(m.created_seq) AS created_seq,
+       bool_or(registered_before) AS registered_before
+FROM o LEFT JOIN made m USING (address)
+GROUP BY o.address
+HAVING count(*) FILTER (WHERE outcome <> 'created') > 0
+"""
+
 USERS_AFTER_PROFILE_EDITS = """
 WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests WHERE op = 'profile'),
      ok AS (SELECT * FROM r WHERE password_digest IS NOT NULL AND confirm_digest IS NOT NULL

@@ -34,6 +34,7 @@ CASES = {
     "feed_quality_report": (catalog.feed_quality_report, sql.FEED_QUALITY),
     "catalog_price_by_category": (catalog.catalog_price_by_category, sql.CATALOG_PRICE_BY_CATEGORY),
     "register_signups": (accounts.register_signups, sql.USERS_AFTER_SIGNUPS),
+    "repeated_signup_attempts": (accounts.repeated_signup_attempts, sql.REPEATED_SIGNUP_ATTEMPTS),
     "apply_profile_edits": (accounts.apply_profile_edits, sql.USERS_AFTER_PROFILE_EDITS),
     "load_products": (catalog.load_products, sql.PRODUCTS_AS_LOADED),
     "load_users": (catalog.load_users, sql.USERS_AS_LOADED),
