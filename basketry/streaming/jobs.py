@@ -181,18 +181,42 @@ def session_bucket() -> F.Column:
     return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).cast("int")
 
 
-# Every COMPACT_EVERY micro-batches the stored batch versions are merged into
-# one compacted version, numbered by the last batch it holds, so a history
-# read lists at most that many batch folders besides the compacted one.
+# Stored micro-batch versions are compacted in tiers. Level 0 holds one
+# version per micro-batch; once COMPACT_EVERY versions of a level follow the
+# last batch covered by the levels above, they are merged into one version of
+# the next level, numbered by the last batch it holds. Each event is rewritten
+# once per level, and a history read lists at most COMPACT_EVERY versions per
+# level. Nothing is overwritten or deleted, so a rerun repeats the same merge.
 COMPACT_EVERY = 32
 
 
-def _event_roots(spark: SparkSession, events_dir: str) -> tuple[int, list[str]]:
-    """The last batch held by the latest compacted version, and the folders to read."""
-    compacted = committed_versions(spark, f"{events_dir}_compacted")
-    upto = max(compacted) if compacted else -1
-    later = [folder for n, folder in sorted(committed_versions(spark, events_dir).items()) if n > upto]
-    return upto, ([compacted[upto]] if compacted else []) + later
+def _level_dir(events_dir: str, level: int) -> str:
+    return events_dir if level == 0 else f"{events_dir}_level{level}"
+
+
+def _levels(spark: SparkSession, events_dir: str) -> list[dict[int, str]]:
+    """Committed versions of every level, level 0 first."""
+    levels = [committed_versions(spark, events_dir)]
+    while True:
+        versions = committed_versions(spark, _level_dir(events_dir, len(levels)))
+        if not versions:
+            return levels
+        levels.append(versions)
+
+
+def _uncovered(levels: list[dict[int, str]]) -> list[list[int]]:
+    """Per level, its version numbers after the last batch any higher level holds."""
+    out, covered = [], -1
+    for versions in reversed(levels):
+        out.append(sorted(n for n in versions if n > covered))
+        covered = max([covered, *versions])
+    return out[::-1]
+
+
+def _event_roots(spark: SparkSession, events_dir: str) -> list[str]:
+    """The version folders that together hold every stored event exactly once."""
+    levels = _levels(spark, events_dir)
+    return [levels[k][n] for k, numbers in reversed(list(enumerate(_uncovered(levels)))) for n in numbers]
 
 
 def _bucket_folders(spark: SparkSession, roots: list[str], wanted: set[str] | None = None) -> list[str]:
@@ -200,29 +224,34 @@ def _bucket_folders(spark: SparkSession, roots: list[str], wanted: set[str] | No
 
 
 def compact_events(spark: SparkSession, events_dir: str, every: int = COMPACT_EVERY) -> None:
-    """Merge the stored batch versions once ``every`` of them follow the last compaction."""
-    upto, roots = _event_roots(spark, events_dir)
-    batches = committed_versions(spark, events_dir)
-    later = [n for n in batches if n > upto]
-    if len(later) < every:
-        return
-    folders = _bucket_folders(spark, roots)
-    if not folders:
-        return
-    merged = (
-        spark.read.parquet(*folders)
-        .select(*EVENT_COLUMNS)
-        .withColumn("bucket", session_bucket())
-        .repartition("bucket")
-    )
-    _write_batch(merged, f"{events_dir}_compacted", max(later), ("bucket",))
+    """Merge a level's versions into the next level once ``every`` of them are uncovered."""
+    if every < 2:
+        raise ValueError("every must be at least 2")
+    level = 0
+    while True:
+        levels = _levels(spark, events_dir)
+        if level >= len(levels):
+            return
+        numbers = _uncovered(levels)[level]
+        if len(numbers) < every:
+            return
+        folders = _bucket_folders(spark, [levels[level][n] for n in numbers])
+        if folders:
+            merged = (
+                spark.read.parquet(*folders)
+                .select(*EVENT_COLUMNS)
+                .withColumn("bucket", session_bucket())
+                .repartition("bucket")
+            )
+            _write_batch(merged, _level_dir(events_dir, level + 1), max(numbers), ("bucket",))
+        level += 1
 
 
 def _history(spark: SparkSession, events_dir: str, batch_events: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """The touched sessions of a stored micro-batch and their full event history.
 
-    Only the bucket folders of the touched sessions are read, from the latest
-    compacted version and the batches after it, in one scan. None when the
+    Only the bucket folders of the touched sessions are read, from the
+    compacted tiers and the batches after them, in one scan. None when the
     micro-batch held no events.
     """
     touched = batch_events.select("session_id").distinct()
@@ -230,8 +259,8 @@ def _history(spark: SparkSession, events_dir: str, batch_events: DataFrame) -> t
     wanted = {f"bucket={r[0]}" for r in batch_events.select("bucket").distinct().collect()}
     if not wanted:
         return None
-    _, roots = _event_roots(spark, events_dir)
-    stored = spark.read.parquet(*_bucket_folders(spark, roots, wanted)).select(*EVENT_COLUMNS)
+    stored = spark.read.parquet(*_bucket_folders(spark, _event_roots(spark, events_dir), wanted))
+    stored = stored.select(*EVENT_COLUMNS)
     return touched, stored.join(touched, "session_id", "left_semi")
 
 

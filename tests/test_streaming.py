@@ -111,8 +111,8 @@ def test_stream_hourly_activity_applies_the_lateness_rule(spark, odd, restarted)
 
 @pytest.mark.parametrize("job", ["stream_carts", "stream_checkout_attempts"])
 def test_compacted_event_history_gives_the_same_answers(spark, odd, restarted, job):
-    # Compact after every micro-batch, so later batches read compacted history.
-    compacting = functools.partial(getattr(jobs, job), compact_every=1)
+    # Compact every two versions of a level, so later batches read several tiers.
+    compacting = functools.partial(getattr(jobs, job), compact_every=2)
     got = as_set(restarted(spark, compacting))
     expected = carts.audit_checkouts(spark, odd) if job == "stream_checkout_attempts" else None
     if expected is not None:
