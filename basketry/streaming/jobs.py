@@ -303,6 +303,11 @@ def _rederive(
             _write_batch(derive(history, touched, products), out, batch_id)
 
     run_until_caught_up(events.writeStream.outputMode("append").foreachBatch(publish), f"{run}/_checkpoint")
+    if not committed_versions(spark, out):
+        # No micro-batch held events: derive from an empty history for the columns.
+        empty = spark.createDataFrame([], events.select(*EVENT_COLUMNS).schema)
+        nothing = derive(empty, empty.select("session_id"), products).withColumn(_BATCH, F.lit(None).cast(LongType()))
+        return latest_rows(nothing, key)
     return latest_rows(read_batches(spark, out), key)
 
 

@@ -123,3 +123,16 @@ def test_compacted_event_history_gives_the_same_answers(spark, odd, restarted, j
             for p, q in zip(r[2], r[3]):
                 lines[(r[0], p)] = q
         assert lines == {(r["session_id"], r["product_id"]): r["quantity"] for r in Store(spark, odd).carts().collect()}
+
+
+@pytest.mark.parametrize("job", ["stream_carts", "stream_checkout_attempts"])
+def test_rederived_streams_over_empty_logs_are_empty(spark, odd, job):
+    root = tempfile.mkdtemp(prefix="run-stream-empty-")
+    split_logs(odd, root, 0)
+    got = getattr(jobs, job)(spark, root, tempfile.mkdtemp(prefix="run-stream-job-", dir=root))
+    assert got.count() == 0
+    assert got.columns == (
+        ["session_id", "last_seq", "product_ids", "quantities", "n_items"]
+        if job == "stream_carts"
+        else ["session_id", "seq", "ts", "n_items", "accepted"]
+    )
