@@ -62,3 +62,21 @@ def test_incremental_changes_equal_full_replay(spark):
     later = events.filter(events.ts >= cut)
     merged = {tuple(r) for r in C.apply_cart_changes(previous, later, products).collect()}
     assert merged == {tuple(r) for r in C.replay_carts(events, products).collect()}
+
+
+def test_random_logs_line_history_matches_model(spark):
+    from basketry.operators.cart_history import cart_line_history
+
+    from model import line_intervals
+
+    rows = random_sessions(23)
+    products = catalog(spark)
+    expected = sorted(line_intervals(rows, {1, 2, 3}), key=lambda r: (r[0], r[1], r[2]))
+    shuffled = rows[:]
+    random.Random(5).shuffle(shuffled)
+    data = [(s, seq, T0 + dt.timedelta(seconds=seq), op, p, q) for s, seq, op, p, q in shuffled]
+    events = spark.createDataFrame(data, schemas.CART_EVENTS)
+    for parts in (1, 16):
+        for width in (None, 3):
+            got = cart_line_history(events.repartition(parts), products, width)
+            assert sorted((tuple(r) for r in got.collect()), key=lambda r: (r[0], r[1], r[2])) == expected
