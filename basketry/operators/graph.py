@@ -3,16 +3,19 @@
 Links come from keys several accounts hold (a token, an address, a session
 they signed in from). A key with many holders is never expanded into all
 pairs: every holder links to the key's lowest id, a star with one edge per
-holder. Components then follow by min-label propagation; each round is a
-join and an aggregate, checkpointed to cut the lineage, and the loop ends
-when no label changes.
+holder. Components then follow by joining stars, in few rounds however long
+the chains are. Each round's links are written to the run's folder, which
+cuts the lineage and tells the planner how large they are.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from basketry.session import durable
+
+from basketry.session import new_run_folder
 
 
 def star_edges(holders: DataFrame, key: str, node: str = "id") -> DataFrame:
@@ -28,26 +31,42 @@ def star_edges(holders: DataFrame, key: str, node: str = "id") -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, group_id) for every node on an edge; group_id is the lowest id."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().transform(durable)
-    labels = both.groupBy(F.col("src").alias("id")).agg(F.least(F.min("dst"), F.min("src")).alias("group_id"))
-    labels = labels.transform(durable)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("group_id").alias("_offer")
-        )
-        nxt = labels.join(offered, "id", "left").select(
-            "id",
-            F.least(F.col("group_id"), F.coalesce(F.col("_offer"), F.col("group_id"))).alias("group_id"),
-            (F.coalesce(F.col("_offer"), F.col("group_id")) < F.col("group_id")).alias("_changed"),
-        ).transform(durable)
-        changed = nxt.filter("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, group_id) for every node on an edge; group_id is the lowest id.
+
+    Each round links every node's larger neighbours to the smallest one
+    around, then does the same with its smaller neighbours. Both keep the
+    groups as they are and shorten all paths at once, so a chain needs rounds
+    in proportion to the logarithm of its length. The loop ends when each
+    node links to the lowest id of its group and nothing else.
+    """
+    spark, folder = edges.sparkSession, new_run_folder(edges.sparkSession, "components")
+    stored = count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(stored)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def star(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each node's neighbours, with the lowest id among node and neighbours."""
+        lowest = store(both.groupBy("src").agg(F.least(F.min("dst"), F.min("src")).alias("_low")))
+        return both.join(lowest, "src"), lowest
+
+    loops = edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct()
+    links = edges.filter(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links, before = store(links.distinct()), None
+    while (state := links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()) != before:
+        before = state
+        near, _ = star(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+        large = store(near.filter("dst > src").select(F.col("dst").alias("src"), F.col("_low").alias("dst")).distinct())
+        near, lowest = star(large)
+        small = near.filter(F.col("dst") != F.col("_low")).select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+        links = store(small.unionByName(lowest.withColumnRenamed("_low", "dst")).distinct())
+    labels = links.select(F.col("src").alias("id"), F.col("dst").alias("group_id"))
+    heads = links.select(F.col("dst").alias("id")).unionByName(loops).distinct()
+    alone = heads.join(labels, "id", "left_anti")
+    return labels.unionByName(alone.withColumn("group_id", F.col("id")))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
