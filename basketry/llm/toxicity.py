@@ -127,7 +127,7 @@ def train_toxicity(labelled: DataFrame, sample_rows: int = 12_000, features: int
 
     rows = sample.mapInPandas(present, "toxic int, held array<int>").toPandas()
     weights, bias = _fit_logistic(
-        [np.asarray(h, dtype=np.int64) for h in rows["held"]], rows["toxic"].to_numpy(dtype=float), kept["ratio"].to_numpy(), steps=300, penalty=1e-4
+        [np.asarray(h, dtype=np.int64) for h in rows["held"]], rows["toxic"].to_numpy(dtype=float), kept["ratio"].to_numpy(), steps=300, penalty=1e-3
     )
     return ToxicityModel(slots, weights, bias)
 
