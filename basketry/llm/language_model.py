@@ -93,7 +93,7 @@ class Shard:
         if not isinstance(store, fs.LocalFileSystem):
             # Only local files can be mapped.
             local = tempfile.NamedTemporaryFile(suffix=".trie")
-            with store.open_input_stream(place) as source:
+            with store.open_input_stream(place, compression=None) as source:
                 while part := source.read(1 << 20):
                     local.write(part)
             local.flush()
@@ -139,7 +139,7 @@ def _write_shard(path: str, levels: dict[str, np.ndarray]) -> None:
     text = json.dumps(head).encode()
     store, place = open_store(path)
     store.create_dir(place.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(place) as sink:
+    with store.open_output_stream(place, compression=None) as sink:
         sink.write((np.array([len(text)], dtype="<u8").tobytes() + text).ljust(1 << 12, b" "))
         for data in levels.values():
             sink.write(data.tobytes().ljust(-(-data.nbytes // 64) * 64, b"\0"))

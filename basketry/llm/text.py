@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +15,20 @@ from pyspark.sql import functions as F
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, unless their Python path has it already."""
+    package = Path(__file__).resolve().parents[1]
+    context = spark.sparkContext
+    if str(package.parent) in os.environ.get("PYTHONPATH", "").split(os.pathsep) or getattr(context, "_shared_package", False):
+        return
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+    context.addPyFile(archive)
+    context._shared_package = True
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table of the folder ``root``."""
+    """One Parquet table of the folder ``root``, for functions of this package to work on."""
+    share_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

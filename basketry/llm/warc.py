@@ -86,12 +86,12 @@ def parse_record(record: bytes) -> dict:
     }
 
 
-def train_dictionary(records: list[bytes], size: int = 1 << 16) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary learned from records; none when they are too few or too short to learn from."""
+def train_dictionary(records: list[bytes], size: int = 1 << 16) -> zstandard.ZstdCompressionDict:
+    """A dictionary learned from records, or made of the last ones where they are too few or too uniform to learn from."""
     try:
         return zstandard.train_dictionary(size, records, k=512, d=8)
     except zstandard.ZstdError:
-        return None
+        return zstandard.ZstdCompressionDict(b"".join(records)[-size:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
 class ArchiveWriter:
@@ -115,9 +115,8 @@ class ArchiveWriter:
     def start(self) -> None:
         """Write the dictionary and the records that trained it."""
         dictionary = train_dictionary(self.waiting)
-        if dictionary:
-            data = dictionary.as_bytes()
-            self.sink.write(struct.pack("<II", DICTIONARY_FRAME, len(data)) + data)
+        data = dictionary.as_bytes()
+        self.sink.write(struct.pack("<II", DICTIONARY_FRAME, len(data)) + data)
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
         for record in self.waiting:
             self.sink.write(self.compressor.compress(record))
@@ -130,12 +129,10 @@ class ArchiveWriter:
 
 def read_records(source) -> Iterator[bytes]:
     """The records of an archive, one after another, in bounded memory."""
-    data, dictionary = source.read(8), None
-    if len(data) == 8:
-        magic, length = struct.unpack("<II", data)
-        if magic == DICTIONARY_FRAME:
-            dictionary, data = zstandard.ZstdCompressionDict(source.read(length)), b""
-    reader = zstandard.ZstdDecompressor(dict_data=dictionary)
+    magic, length = struct.unpack("<II", source.read(8))
+    if magic != DICTIONARY_FRAME:
+        raise ValueError("the archive does not begin with its dictionary")
+    reader, data = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(source.read(length))), b""
     while data := data or source.read(_CHUNK):
         frame = reader.decompressobj()
         record = [frame.decompress(data)]
@@ -186,7 +183,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             if writer is None:
                 store, place = open_store(path)
                 store.create_dir(place.rpartition("/")[0], recursive=True)
-                sink = store.open_output_stream(place)
+                sink = store.open_output_stream(place, compression=None)
                 writer = ArchiveWriter(sink)
             for page_id, url, html, holder in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
                 writer.add(write_record(page_id, url, html.encode(), None if pd.isna(holder) else int(holder), date))
@@ -214,7 +211,7 @@ def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["archive"]):
             store, place = open_store(path)
-            with store.open_input_stream(place) as source:
+            with store.open_input_stream(place, compression=None) as source:
                 rows, held = [], 0
                 for record in read_records(source):
                     rows.append(parse_record(record))
