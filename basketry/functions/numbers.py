@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 NUMERIC_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # A canonical integer: zero, or a non-zero digit string with an optional minus.
-CANONICAL_INT_PATTERN = r"^(0|-?[1-9][0-9]*)$"
+CANONICAL_INT_PATTERN = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _stripped(text: Column | str) -> Column:
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def is_numeric(text: Column | str) -> Column:
     """True when the text is a number by the shop's rule; false for null."""
     return F.coalesce(_col(text).rlike(NUMERIC_PATTERN), F.lit(False))
@@ -30,20 +34,23 @@ def is_numeric(text: Column | str) -> Column:
 
 def numeric_value(text: Column | str) -> Column:
     """The value of a numeric text as a double; null when not numeric."""
-    t = _col(text)
-    stripped = F.regexp_replace(t, r"^\s+|\s+$", "")
-    return F.when(is_numeric(t), stripped.try_cast("double"))
+    return F.when(is_numeric(text), _stripped(text).try_cast("double"))
 
 
 def truncated(text: Column | str) -> Column:
     """The integer a numeric text converts to, truncated toward zero."""
-    return numeric_value(text).try_cast("bigint")
+    t = _stripped(text)
+    digits = F.regexp_extract(t, r"^[+-]?\d*", 0)
+    # Digits convert exactly; only exponents need the double.
+    exact = F.when(digits.rlike(r"\d"), digits.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.when(is_numeric(text), F.when(t.rlike("[eE]"), numeric_value(text).try_cast("bigint")).otherwise(exact))
 
 
 def whole_value(text: Column | str) -> Column:
     """The integer value of a numeric text when it is whole, else null."""
-    v = numeric_value(text)
-    return F.when((v % F.lit(1.0)) == F.lit(0.0), v.try_cast("bigint"))
+    t, v = _stripped(text), numeric_value(text)
+    whole = F.when(t.rlike("[eE]"), v % F.lit(1.0) == F.lit(0.0)).otherwise(~t.rlike(r"\.\d*[1-9]"))
+    return F.when(whole, truncated(text))
 
 
 def is_canonical_int(text: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType
 
 from basketry.functions import canonical_int, is_canonical_int, is_numeric, truncated, whole_value
 
-_QUANTITY_FIELD = r"^quantity-(0|-?[1-9][0-9]*)$"
+_QUANTITY_FIELD = r"^quantity-(0|-?[1-9][0-9]*)\z"
 
 EVENT_COLUMNS = ["session_id", "seq", "ts", "op", "product_id", "quantity"]
 
@@ -63,7 +63,7 @@ def cart_request_events(seq: str = "seq", query: str = "query", form: str = "for
     )
     sets = F.transform(
         quantity_fields,
-        lambda e: _event("set", late_seq, F.substring(e["key"], 10, 1 << 20).try_cast("bigint"), truncated(e["value"])),
+        lambda e: _event("set", late_seq, F.regexp_replace(e["key"], "^quantity-", "").try_cast("bigint"), truncated(e["value"])),
     )
     checkout = F.array(_event("checkout", late_seq, F.lit(None), F.lit(None)))
     tail = (

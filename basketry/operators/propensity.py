@@ -44,7 +44,7 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
     first_try = (
         events.filter(F.col("op") == "checkout")
         .groupBy("session_id")
-        .agg(F.min(F.floor(F.col("seq") / 2)).alias("_cutoff"))
+        .agg(F.min(F.expr("seq div 2")).alias("_cutoff"))
     )
 
     def before(df: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
         .agg(F.count("*").alias("distinct_products_viewed"))
     )
     browsing = views.join(viewed, "session_id", "left")
-    raw_seq = F.floor(F.col("seq") / 2)
+    raw_seq = F.expr("seq div 2")
     cart = (
         before(events.withColumn("seq", raw_seq))
         .groupBy("session_id", "_part")

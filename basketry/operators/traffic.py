@@ -70,7 +70,7 @@ def late_arrivals(log: DataFrame, name: str) -> DataFrame:
 
 def add_outcomes(cart_requests: DataFrame, products: DataFrame) -> DataFrame:
     """Why add-to-cart submissions fail, counted per outcome."""
-    from basketry.functions import is_numeric, truncated, whole_value
+    from basketry.functions import is_numeric, numeric_value, truncated, whole_value
 
     f = F.col("form")
     has_both = F.map_contains_key(f, "product_id") & F.map_contains_key(f, "quantity")
@@ -78,13 +78,14 @@ def add_outcomes(cart_requests: DataFrame, products: DataFrame) -> DataFrame:
         "session_id",
         (is_numeric(f.getItem("product_id")) & is_numeric(f.getItem("quantity"))).alias("_numeric"),
         whole_value(f.getItem("product_id")).alias("_pid"),
-        truncated(f.getItem("quantity")).alias("_qty"),
+        # A quantity too large for an integer still has a sign.
+        F.coalesce(truncated(f.getItem("quantity")) > 0, numeric_value(f.getItem("quantity")) >= 1).alias("_positive"),
     )
     known = products.select(F.col("id").alias("_pid"), F.lit(True).alias("_known"))
     outcome = (
         F.when(~F.col("_numeric"), "not_numeric")
         .when(F.col("_known").isNull(), "unknown_product")
-        .when(F.coalesce(F.col("_qty") <= 0, F.lit(True)), "non_positive")
+        .when(~F.coalesce("_positive", F.lit(False)), "non_positive")
         .otherwise("accepted")
     )
     return (

@@ -94,7 +94,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(table_dir)
         return spark.createDataFrame([], schema).withColumn(_BATCH, F.lit(None).cast(LongType()))
-    batch = F.regexp_extract(F.input_file_name(), r"/v(\d{6})/attempt-", 1).cast(LongType())
+    batch = F.regexp_extract(F.input_file_name(), r"/v(\d{6,})/attempt-", 1).cast(LongType())
     return spark.read.parquet(*[versions[n] for n in sorted(versions)]).withColumn(_BATCH, batch)
 
 
