@@ -48,8 +48,6 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
     )
 
     def before(df: DataFrame) -> DataFrame:
-        # The rows are regrouped by (session, seq bucket) right after this join,
-        # so adaptive execution may split a very long session across tasks.
         return (
             df.join(first_try, "session_id", "left")
             .filter(F.col("_cutoff").isNull() | (F.col("seq") < F.col("_cutoff")))
