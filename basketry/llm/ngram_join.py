@@ -93,27 +93,34 @@ def similar_pairs(sets: list[np.ndarray], threshold: float, tolerance: float, ac
 
     With ``across``, only pairs whose entries there differ are compared.
     """
-    signs = np.stack([minhash(s) for s in sets])
-    linked = np.zeros((len(sets), len(sets)), dtype=bool)
-    least = least_matches(threshold, tolerance)
-    equal = np.zeros((len(sets), len(sets)), dtype=np.uint8)
-    for k in range(STEP):
-        equal += signs[:, k, None] == signs[None, :, k]
-    maybe = np.triu(equal >= least[0], 1)
+    values = np.ascontiguousarray(np.stack([minhash(s) for s in sets]).T)
+    maybe = np.triu(np.ones((len(sets), len(sets)), dtype=bool), 1)
     if across is not None:
         maybe &= across[:, None] != across[None, :]
-    a, b = np.nonzero(maybe)
-    matches = equal[a, b].astype(np.int64)
-    for step, wanted in enumerate(least[1:], 1):
-        for k in range(step * STEP, (step + 1) * STEP):
-            matches += signs[a, k] == signs[b, k]
-        a, b, matches = (x[matches >= wanted] for x in (a, b, matches))
-    if len(a):
-        used, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-        shared = _shared([sets[i] for i in used])[place[: len(a)], place[len(a) :]]
-        size = np.array([len(s) for s in sets])
-        found = shared >= threshold * (size[a] + size[b] - shared) - 1e-3
-        linked[a[found], b[found]] = linked[b[found], a[found]] = True
+    equal, few = np.zeros(maybe.shape, dtype=np.uint8), False
+    for step, wanted in enumerate(least_matches(threshold, tolerance)):
+        if few:
+            for value in values[step * STEP : (step + 1) * STEP]:
+                matches += value[a] == value[b]
+            a, b, matches = (x[matches >= wanted] for x in (a, b, matches))
+            continue
+        for value in values[step * STEP : (step + 1) * STEP]:
+            equal += value[:, None] == value
+        maybe &= equal >= wanted
+        # Whole rows compare faster than single pairs as long as many pairs are left.
+        few = np.count_nonzero(maybe) < maybe.size / 16
+        if few:
+            a, b = np.nonzero(maybe)
+            matches = equal[a, b].astype(np.int64)
+    if few:
+        maybe[:] = False
+        maybe[a, b] = True
+    linked = np.zeros_like(maybe)
+    used = np.flatnonzero(maybe.any(axis=0) | maybe.any(axis=1))
+    if len(used):
+        shared, size = _shared([sets[i] for i in used]), np.array([len(sets[i]) for i in used])
+        found = maybe[np.ix_(used, used)] & (shared >= threshold * (size[:, None] + size - shared) - 1e-3)
+        linked[np.ix_(used, used)] = found | found.T
     return linked
 
 
