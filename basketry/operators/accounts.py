@@ -242,9 +242,13 @@ def stored_photo_name(seq: Column, photo_name: Column) -> Column:
     return F.concat(seq.cast(StringType()), F.lit("_"), F.coalesce(photo_name, F.lit("")))
 
 
+def passing_edits(edits: DataFrame) -> DataFrame:
+    """Edits that pass the form checks and name a user."""
+    return edits.filter(~_mismatch() & _photo_ok() & F.col("user_id").isNotNull())
+
+
 def latest_edit_per_user(edits: DataFrame) -> DataFrame:
     """The latest edit per user among those passing the form checks."""
-    passing = edits.filter(~_mismatch() & _photo_ok() & F.col("user_id").isNotNull())
     latest = F.max(
         F.struct(
             F.col("seq").alias("at"),
@@ -253,7 +257,7 @@ def latest_edit_per_user(edits: DataFrame) -> DataFrame:
             stored_photo_name(F.col("seq"), F.col("photo_name")).alias("photo"),
         )
     )
-    return passing.groupBy("user_id").agg(latest.alias("_edit"))
+    return passing_edits(edits).groupBy("user_id").agg(latest.alias("_edit"))
 
 
 def apply_profile_edits(users: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from basketry.functions import numeric_value, truncated, whole_value
-from basketry.session import durable
+from basketry.operators.scan import positions
 
 PAGE_SIZE = 4
 
@@ -45,41 +45,9 @@ def product_cards(products: DataFrame) -> DataFrame:
     return products.select("id", "name", "img", "price", F.when(F.col("rrp") > 0, F.col("rrp")).alias("rrp"))
 
 
-def catalog_positions(products: DataFrame) -> DataFrame:
-    """Every product's 1-based position in catalog order, and the total.
-
-    Range-partitions the catalog on the order keys and sorts each partition,
-    so no task holds more than one range. Positions are each partition's
-    offset (from a table with one row per partition) plus the row's index
-    within it. The sorted data is checkpointed first, so both passes see the
-    same partitions.
-    """
-    ordered = (
-        products.select("id", "date_added")
-        .repartitionByRange(*catalog_order())
-        .sortWithinPartitions(*catalog_order())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .transform(durable)
-    )
-    part = F.shiftrightunsigned(F.col("_row"), 33)
-    index = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(everything).alias("total"),
-    )
-    # One row per partition of the sorted catalog: small by construction.
-    return ordered.join(F.broadcast(offsets), part == F.col("_part")).select(
-        "id", (F.col("_offset") + index + 1).cast(LongType()).alias("position"), F.col("total").cast(LongType())
-    )
-
-
 def export_catalog_pages(products: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Page, slot and previous/next links for every product, in one job."""
-    pos = catalog_positions(products)
+    pos = positions(products.select("id", "date_added"), catalog_order())
     page = F.expr(f"(position - 1) div {size} + 1")
     return pos.select("id", page.alias("page"), "position", "total").select(
         "id",

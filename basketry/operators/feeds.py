@@ -7,10 +7,13 @@ larger ``feed_id``, then the later position in the file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from basketry.functions import utc_date
+from basketry.session import durable
+
 _BLANK = r"^\s*$"
 
 
@@ -156,3 +159,30 @@ def catalog_price_by_category(winners: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.avg(F.col("price").cast("double")).alias("avg_price"),
     )
+
+
+def build_price_history(entries: DataFrame) -> DataFrame:
+    """One row per period in which a product's feed price stayed the same.
+
+    Files apply by ``fetched_at``, then ``feed_id``; the last priced entry of a
+    product in a file counts. Neighbours are looked up within a day, then
+    across days, so a product in very many files is spread over many tasks.
+    """
+    priced = entries.filter(F.col("id").isNotNull() & F.col("price").isNotNull())
+    files = priced.groupBy("id", "fetched_at", "feed_id").agg(F.max_by("price", "position").alias("price"))
+    files = files.withColumn("_day", utc_date("fetched_at")).transform(durable)
+    day, days = Window.partitionBy("id", "_day").orderBy("fetched_at", "feed_id"), Window.partitionBy("id").orderBy("_day")
+    order = F.struct("fetched_at", "feed_id")
+
+    last = files.groupBy("id", "_day").agg(F.max_by("price", order).alias("_last"))
+    last = last.select("id", "_day", F.lag("_last").over(days).alias("_earlier"))
+    before = F.coalesce(F.lag("price").over(day), F.col("_earlier"))
+    periods = files.join(last, ["id", "_day"]).withColumn("_before", before)
+    periods = periods.filter(F.col("_before").isNull() | (F.col("_before") != F.col("price"))).transform(durable)
+
+    first = periods.groupBy("id", "_day").agg(F.min("fetched_at").alias("_first"))
+    first = first.select("id", "_day", F.lead("_first").over(days).alias("_later"))
+    until = F.coalesce(F.lead("fetched_at").over(day), F.col("_later"))
+    return periods.join(first, ["id", "_day"]).select(
+        "id", "price", "feed_id", F.col("fetched_at").alias("valid_from"), until.alias("valid_to")
+    )

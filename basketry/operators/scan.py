@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import durable
+
 _CHUNK = "_chunk"
 _CARRY = "_carry"
 _TOTAL = "_total"
@@ -100,3 +102,34 @@ def running_aggregates(
     ]
     outs = {out for _, out, _ in specs}
     return joined.select(*[c for c in df.columns if c not in outs], *running)
+
+
+def positions(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Add every row's 1-based ``position`` in a global order, and the ``total`` of rows.
+
+    Range-partitions the rows on the order and sorts each partition, so no
+    task holds more than one range. Positions are each partition's offset
+    (from a table with one row per partition) plus the row's index within
+    it. The sorted data is checkpointed first, so both passes see the same
+    partitions.
+    """
+    ordered = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .transform(durable)
+    )
+    part = F.shiftrightunsigned(F.col("_row"), 33)
+    index = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = counts.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(everything).alias("total"),
+    )
+    # One row per partition of the sorted rows: small by construction.
+    return ordered.join(F.broadcast(offsets), part == F.col("_part")).select(
+        *df.columns, (F.col("_offset") + index + 1).cast("long").alias("position"), F.col("total").cast("long")
+    )

@@ -8,6 +8,8 @@ from pyspark.sql.types import LongType
 
 from basketry.functions import hour_start, utc_date
 from basketry.functions.time import seconds_between
+from basketry.operators.scan import running_aggregate
+from basketry.session import durable
 from basketry.sources.ingest import routed_page
 
 LATE_AFTER_SECONDS = 3600
@@ -93,3 +95,27 @@ def add_outcomes(cart_requests: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy(outcome.alias("outcome"))
         .agg(F.count("*").alias("n_requests"), F.count_distinct("session_id").alias("n_sessions"))
     )
+
+
+def split_visits(requests: DataFrame, ordered: DataFrame, gap_minutes: int, width: int) -> DataFrame:
+    """Visits of each session: its requests, cut where more than ``gap_minutes`` pass between two of them.
+
+    ``requests`` holds (session_id, seq, ts, page) once each, ``ordered`` the
+    ``seq`` of every request that placed an order.
+    """
+    rows = requests.join(ordered.select("seq", F.lit(True).alias("_ordered")), "seq", "left")
+    rows = rows.withColumn("_at", F.struct("seq", "ts")).transform(durable)
+    rows = running_aggregate(rows, ["session_id"], "seq", "_at", "_previous", "max", inclusive=False, width=width)
+    pause = F.unix_micros("ts") - F.unix_micros("_previous.ts")
+    starts = F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("long")
+    rows = rows.withColumn("_starts", starts).transform(durable)
+    rows = running_aggregate(rows, ["session_id"], "seq", "_starts", "visit", "sum", width=width)
+    first, last = F.min(F.struct("seq", "ts", "page")), F.max(F.struct("seq", "ts", "page"))
+    return rows.groupBy("session_id", "visit").agg(
+        first["ts"].alias("start_ts"),
+        last["ts"].alias("end_ts"),
+        F.count("*").alias("requests"),
+        first["page"].alias("landing_page"),
+        last["page"].alias("exit_page"),
+        F.coalesce(F.max("_ordered"), F.lit(False)).alias("ordered"),
+    )

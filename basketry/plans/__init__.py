@@ -7,13 +7,13 @@ import inspect
 
 def batch_jobs() -> dict:
     """Every batch job by name, from the plan modules."""
-    from basketry.plans import accounts, carts, catalog, traffic
+    from basketry.plans import accounts, carts, catalog, orders, traffic
 
     jobs = {}
-    for module in (carts, catalog, accounts, traffic):
+    for module in (carts, catalog, accounts, orders, traffic):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters) == ["spark", "root"]:
+                if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
                     jobs[name] = fn
     return jobs
 

@@ -11,7 +11,7 @@ from basketry.operators import carts as C
 from basketry.operators.checkouts import abandoned_carts as _abandoned
 from basketry.operators.checkouts import audit_checkouts as _audit
 from basketry.operators.checkouts import daily_checkout_conversion as _daily
-from basketry.operators.cart_events import EVENT_COLUMNS, decode_cart_requests as _decode
+from basketry.operators.cart_events import EVENT_COLUMNS
 from basketry.plans.store import Store
 
 # Snapshot cutoff used by the batch change jobs: carts before it are the
@@ -56,17 +56,10 @@ def stock_violations(spark: SparkSession, root: str) -> DataFrame:
     return C.stock_violations(s.carts(), s.products())
 
 
-def _checkout_choices(s: Store) -> DataFrame:
-    """(session_id, seq, shipping) of every request that decodes to a checkout."""
-    log = s.cart_request_log().withColumn("shipping", F.col("form").getItem("shipping"))
-    events = _decode(log, s.logout_log().withColumn("shipping", F.lit(None).cast("string")), keep=("shipping",))
-    return events.filter(F.col("op") == "checkout").select("session_id", "seq", "shipping")
-
-
 def cart_totals(spark: SparkSession, root: str) -> DataFrame:
     """Order totals of non-empty carts with the demo discount and shipping."""
     s = Store(spark, root)
-    return C.cart_totals(s.carts(), s.products(), _checkout_choices(s))
+    return C.cart_totals(s.carts(), s.products(), s.cart_events().filter(F.col("op") == "checkout"))
 
 
 def product_demand(spark: SparkSession, root: str) -> DataFrame:

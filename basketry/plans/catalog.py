@@ -153,3 +153,9 @@ def cart_value_after_feed_merge(spark: SparkSession, root: str) -> DataFrame:
         "subtotal_after",
         (F.col("subtotal_after") - F.col("subtotal")).cast("decimal(38,2)").alias("change"),
     )
+
+
+def build_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a product's feed price stayed the same, written as the price history table."""
+    s = Store(spark, root)
+    return s.publish("price_history", FD.build_price_history(_entries(s)))

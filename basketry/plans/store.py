@@ -91,12 +91,12 @@ class Store:
 
     @cached_property
     def _cart_events(self) -> DataFrame:
-        cart = self.raw_shop_requests().filter(F.col("query").getItem("page") == F.lit("cart"))
-        logouts = self.raw_account_requests().filter(F.col("op") == F.lit("logout"))
-        return self.publish("cart_events", distinct_events(decode_cart_requests(cart, logouts)))
+        cart = self.raw_shop_requests().withColumn("shipping", F.col("form").getItem("shipping"))
+        logouts = self.raw_account_requests().withColumn("shipping", F.lit(None).cast("string"))
+        return self.publish("cart_events", distinct_events(decode_cart_requests(cart, logouts, keep=("shipping",))))
 
     def cart_events(self) -> DataFrame:
-        """Typed cart events of both logs, written once per run."""
+        """Typed cart events of both logs with the shipping choice sent along, written once per run."""
         return self._cart_events
 
     @cached_property

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from basketry.operators import sketches as SK
 from basketry.operators import traffic as T
 from basketry.operators.carts import cart_values, valid_adds
+from basketry.operators.checkouts import audit_checkouts
 from basketry.plans.store import Store
+from basketry.sources.ingest import routed_page
 
 
 def session_activity_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +71,11 @@ def approx_cart_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     values = cart_values(s.shop_sessions(), s.carts(), s.products()).filter(F.col("n_items") > 0)
     return SK.value_quantiles(values, "subtotal")
+
+
+def split_visits(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each session's visits, cut at long pauses, with landing and exit page and whether they led to an order."""
+    s = Store(spark, root)
+    audited = audit_checkouts(s.cart_events(), s.products(), s.seq_width)
+    requests = s.raw_shop_requests().select("session_id", "seq", "ts", routed_page().alias("page")).dropDuplicates(["seq"])
+    return T.split_visits(requests, audited.filter("accepted").select(F.expr("seq div 2").alias("seq")), gap_minutes, s.seq_width)
