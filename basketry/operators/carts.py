@@ -38,10 +38,14 @@ def product_ids(products: DataFrame) -> DataFrame:
     return products.select(F.col("id").alias("product_id"))
 
 
+def positive_adds(events: DataFrame) -> DataFrame:
+    """Adds with a positive quantity, of products that exist or not."""
+    return events.filter((F.col("op") == "add") & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
+
+
 def valid_adds(events: DataFrame, products: DataFrame) -> DataFrame:
     """Adds of existing products with a positive quantity."""
-    adds = events.filter((F.col("op") == "add") & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
-    return adds.join(product_ids(products), "product_id", "left_semi")
+    return positive_adds(events).join(product_ids(products), "product_id", "left_semi")
 
 
 def replay_carts(events: DataFrame, products: DataFrame, width: int | None = None) -> DataFrame:
@@ -188,6 +192,8 @@ def apply_cart_changes(
     before every later event, which reproduces the state at the cutoff; the
     result equals a replay of the full history.
     """
+    # The carried-over lines lie far before all events and would stretch the chunks.
+    width = width or chunk_width(later_events, "seq")
     seeded = previous.select(
         "session_id",
         F.lit(_BEFORE_ALL).cast(LongType()).alias("seq"),

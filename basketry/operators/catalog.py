@@ -59,10 +59,9 @@ def export_catalog_pages(products: DataFrame, size: int = PAGE_SIZE) -> DataFram
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:
-    """Product-page requests with the raw ``requested`` id and its whole value ``_id``."""
-    return requests.select("session_id", "seq", F.col("query").getItem("id").alias("requested")).withColumn(
-        "_id", whole_value("requested")
-    )
+    """Product-page requests, once each, with the raw ``requested`` id and its whole value ``_id``."""
+    asked = requests.select("session_id", "seq", F.col("query").getItem("id").alias("requested"))
+    return asked.dropDuplicates(["seq"]).withColumn("_id", whole_value("requested"))
 
 
 def lookup_products(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -83,17 +82,19 @@ def listing_page_number(query: str = "query") -> Column:
 def catalog_page_impressions(listing_requests: DataFrame, pages: DataFrame) -> DataFrame:
     """How often, and to how many sessions, each product was listed.
 
-    Requests are first counted per (page, session), so a session that asks
-    for page 1 many times becomes one row before the join with the pages.
+    Copies of a request count once. Requests become one row per page before
+    they meet the products; each product is on one page.
     """
     asked = (
-        listing_requests.select("session_id", listing_page_number().alias("page"))
+        listing_requests.select("seq", "session_id", listing_page_number().alias("page"))
         .filter(F.col("page") >= 1)
+        .dropDuplicates(["seq"])
         .groupBy("page", "session_id")
         .agg(F.count("*").alias("_n"))
+        .groupBy("page")
+        .agg(F.sum("_n").alias("impressions"), F.count("*").alias("sessions"))
     )
-    shown = asked.join(pages.select("id", "page"), "page")
-    return shown.groupBy("id").agg(F.sum("_n").alias("impressions"), F.count("*").alias("sessions"))
+    return pages.select("id", "page").join(asked, "page").select("id", "impressions", "sessions")
 
 
 def product_view_to_cart(products: DataFrame, lookups: DataFrame, events: DataFrame) -> DataFrame:

@@ -90,10 +90,10 @@ def merge_feed_prices(products: DataFrame, winners: DataFrame) -> DataFrame:
 def duplicate_feeds(feed: DataFrame) -> DataFrame:
     """Files whose entry array equals that of an earlier file.
 
-    Content is compared exactly through its JSON text (nulls included); the
+    Content is compared through the SHA-256 digest of its JSON text (nulls included); the
     original is the first file by ``fetched_at``, then ``feed_id``.
     """
-    keyed = feed.select("feed_id", "source", "fetched_at", F.to_json("products").alias("_content"))
+    keyed = feed.select("feed_id", "source", "fetched_at", F.sha2(F.to_json("products"), 256).alias("_content"))
     firsts = keyed.groupBy("_content").agg(F.min(F.struct("fetched_at", "feed_id")).alias("_first"))
     return (
         keyed.join(firsts, "_content")

@@ -33,6 +33,9 @@ FEATURES = [
 
 HOLDOUT_PERCENT = 20
 
+# Parts that a session's rows are dealt to, so that a very long session is many tasks' work.
+SESSION_PARTS = 64
+
 
 def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, valid: DataFrame) -> DataFrame:
     """Per-session behaviour before the session's first checkout attempt.
@@ -45,13 +48,14 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
         events.filter(F.col("op") == "checkout")
         .groupBy("session_id")
         .agg(F.min(F.expr("seq div 2")).alias("_cutoff"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SESSION_PARTS - 1))))
     )
 
     def before(df: DataFrame) -> DataFrame:
         return (
-            df.join(first_try, "session_id", "left")
+            df.withColumn("_part", F.pmod(F.col("seq"), F.lit(SESSION_PARTS)).cast("int"))
+            .join(first_try, ["session_id", "_part"], "left")
             .filter(F.col("_cutoff").isNull() | (F.col("seq") < F.col("_cutoff")))
-            .withColumn("_part", F.pmod(F.col("seq"), F.lit(64)))
         )
 
     page = F.coalesce(F.col("query").getItem("page"), F.lit("home"))

@@ -1,10 +1,8 @@
 """Approximate answers with bounded memory per task.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's percentile sketch, and heavy hitters use the frequent-items sketch of
-``DataFrame.freqItems`` (Karp, Schenker and Papadimitriou), which keeps at
-most ``1 / support`` counters per partition and never misses an item above
-the support. Its candidates are then counted exactly, a bounded set.
+Distinct counts use HyperLogLog sketches, quantiles use Spark's percentile
+sketch. Both merge: tasks sketch their own rows, and only sketches are
+shuffled. The most added products are counted exactly, one row per product.
 """
 
 from __future__ import annotations
@@ -13,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import utc_date
+from basketry.operators.carts import product_ids
 
-# Relative standard error of the distinct-count sketches.
+# Relative standard error of the daily distinct counts.
 DISTINCT_RSD = 0.01
 
+# A product's sketch has at most 2^14 registers (standard error 0.8%); it starts as a short list.
+REACH_REGISTERS_LOG2 = 14
+
 
 def daily_active_sessions(shop: DataFrame) -> DataFrame:
     return shop.groupBy(utc_date("ts").alias("day")).agg(
@@ -24,10 +26,22 @@ def daily_active_sessions(shop: DataFrame) -> DataFrame:
     )
 
 
-def product_reach(valid_adds: DataFrame) -> DataFrame:
-    return valid_adds.groupBy("product_id").agg(
-        F.approx_count_distinct("session_id", DISTINCT_RSD).cast("double").alias("sessions_estimate")
-    )
+def product_reach(adds: DataFrame, products: DataFrame) -> DataFrame:
+    """Estimated distinct sessions per existing product among ``adds``.
+
+    Adds become one sketch per product before they meet the catalog, so a
+    popular product is one row in the join.
+    """
+    sketch = F.hll_sketch_agg("session_id", F.lit(REACH_REGISTERS_LOG2))
+    reach = adds.groupBy("product_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("sessions_estimate"))
+    return reach.join(product_ids(products), "product_id", "left_semi")
+
+
+def top_added_products(adds: DataFrame, products: DataFrame, share: float = 0.01) -> DataFrame:
+    """Existing products with at least ``share`` of all adds of existing products, with their number of adds."""
+    counts = adds.groupBy("product_id").agg(F.count("*").alias("_n")).join(product_ids(products), "product_id", "left_semi")
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.filter(F.col("_n") >= F.lit(share) * total).select("product_id", F.col("_n").cast("double").alias("adds_estimate"))
 
 
 def value_quantiles(values: DataFrame, column: str, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -37,19 +51,3 @@ def value_quantiles(values: DataFrame, column: str, quantiles=(0.5, 0.9, 0.99),
     return approx.select(F.arrays_zip(qs.alias("q"), F.col("_v").alias(column)).alias("_z")).select(
         F.inline("_z")
     )
-
-
-def heavy_hitters(items: DataFrame, column: str, share: float = 0.01) -> DataFrame:
-    """Items holding at least ``share`` of all rows, with their counts.
-
-    Every item at or above the share is among the sketch's candidates (the
-    sketch runs at half the share for margin); the candidates, at most
-    ``2 / share`` of them, are then counted exactly and filtered on the
-    exact share.
-    """
-    candidates = items.freqItems([column], support=share / 2).select(
-        F.explode(F.col(f"{column}_freqItems")).alias(column)
-    )
-    total = items.agg(F.count("*")).scalar()
-    counted = items.join(F.broadcast(candidates), column, "left_semi").groupBy(column).agg(F.count("*").alias("_n"))
-    return counted.filter(F.col("_n") >= F.lit(share) * total).select(column, F.col("_n").cast("double").alias("estimate"))

@@ -37,8 +37,13 @@ def session_activity(shop: DataFrame, account: DataFrame, events: DataFrame) ->
 
 
 def hourly_request_volume(shop: DataFrame) -> DataFrame:
-    """Requests and distinct sessions per UTC hour and routed page."""
-    return shop.groupBy(hour_start("ts").alias("hour"), routed_page().alias("page")).agg(
+    """Requests and distinct sessions per UTC hour and routed page.
+
+    ``shop`` may hold copies of a request. They are dropped once the page is
+    taken from the request, so that the maps of its fields are not shuffled.
+    """
+    requests = shop.select("seq", "session_id", "ts", routed_page().alias("page")).dropDuplicates(["seq"])
+    return requests.groupBy(hour_start("ts").alias("hour"), "page").agg(
         F.count("*").alias("requests"), F.count_distinct("session_id").alias("sessions")
     )
 
@@ -70,19 +75,20 @@ def late_arrivals(log: DataFrame, name: str) -> DataFrame:
     ).select(F.lit(name).alias("table_name"), "day", "requests", "late", "max_delay_seconds")
 
 
-def add_outcomes(cart_requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Why add-to-cart submissions fail, counted per outcome."""
+def add_outcomes(shop: DataFrame, products: DataFrame) -> DataFrame:
+    """Why add-to-cart submissions fail, counted per outcome; copies of a request in ``shop`` count once."""
     from basketry.functions import is_numeric, numeric_value, truncated, whole_value
 
     f = F.col("form")
     has_both = F.map_contains_key(f, "product_id") & F.map_contains_key(f, "quantity")
-    adds = cart_requests.filter(has_both).select(
+    adds = shop.filter((F.col("query").getItem("page") == "cart") & has_both).select(
+        "seq",
         "session_id",
         (is_numeric(f.getItem("product_id")) & is_numeric(f.getItem("quantity"))).alias("_numeric"),
         whole_value(f.getItem("product_id")).alias("_pid"),
         # A quantity too large for an integer still has a sign.
         F.coalesce(truncated(f.getItem("quantity")) > 0, numeric_value(f.getItem("quantity")) >= 1).alias("_positive"),
-    )
+    ).dropDuplicates(["seq"])
     known = products.select(F.col("id").alias("_pid"), F.lit(True).alias("_known"))
     outcome = (
         F.when(~F.col("_numeric"), "not_numeric")

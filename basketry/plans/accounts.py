@@ -32,9 +32,9 @@ def signin_refusal_reasons(spark: SparkSession, root: str) -> DataFrame:
     return A.signin_refusal_reasons(_signins(s), s.users())
 
 
-def failed_signin_sessions(spark: SparkSession, root: str) -> DataFrame:
+def failed_signin_sessions(spark: SparkSession, root: str, min_refused: int = MIN_REFUSED_SIGNINS) -> DataFrame:
     """Sessions with many refused sign-ins, such as password guessing, and the addresses tried."""
-    return A.failed_signin_sessions(_signins(Store(spark, root)), MIN_REFUSED_SIGNINS)
+    return A.failed_signin_sessions(_signins(Store(spark, root)), min_refused)
 
 
 def duplicate_user_emails(spark: SparkSession, root: str) -> DataFrame:

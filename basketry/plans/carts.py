@@ -13,6 +13,8 @@ from basketry.operators.checkouts import audit_checkouts as _audit
 from basketry.operators.checkouts import daily_checkout_conversion as _daily
 from basketry.operators.cart_events import EVENT_COLUMNS
 from basketry.plans.store import Store
+from basketry.sources import read_version, write_version
+from basketry.sources.versions import committed_versions
 
 # Snapshot cutoff used by the batch change jobs: carts before it are the
 # previous version, events at or after it are the batch of changes.
@@ -73,58 +75,62 @@ def top_cart_products(spark: SparkSession, root: str) -> DataFrame:
     return C.top_cart_products(Store(spark, root).carts(), 20)
 
 
-def carts_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """Every session's cart as it stood at a fixed instant, late-arriving events included."""
+def carts_as_of(spark: SparkSession, root: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
+    """Every session's cart as it stood at an instant, late-arriving events included."""
     s = Store(spark, root)
-    return C.carts_as_of(s.cart_events(), s.products(), AS_OF_INSTANT, s.seq_width)
+    return C.carts_as_of(s.cart_events(), s.products(), instant, s.seq_width)
 
 
-def _snapshot_and_changes(s: Store) -> tuple[DataFrame, DataFrame]:
+def _snapshot_and_changes(s: Store, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
     events = s.cart_events()
-    before = events.filter(F.col("ts") < F.lit(CHANGES_CUTOFF))
-    after = events.filter(F.col("ts") >= F.lit(CHANGES_CUTOFF))
+    before = events.filter(F.col("ts") < F.lit(cutoff))
+    after = events.filter(F.col("ts") >= F.lit(cutoff))
     snapshot = s.publish("carts_snapshot", C.replay_carts(before, s.products(), s.seq_width))
     return snapshot, after
 
 
-def add_to_carts(spark: SparkSession, root: str) -> DataFrame:
+def add_to_carts(spark: SparkSession, root: str, cutoff: dt.datetime = CHANGES_CUTOFF) -> DataFrame:
     """Apply the accepted adds after the cutoff to the carts snapshot taken before it."""
     s = Store(spark, root)
-    snapshot, after = _snapshot_and_changes(s)
+    snapshot, after = _snapshot_and_changes(s, cutoff)
     return C.add_to_carts(snapshot, C.valid_adds(after, s.products()))
 
 
-def remove_from_carts(spark: SparkSession, root: str) -> DataFrame:
+def remove_from_carts(spark: SparkSession, root: str, cutoff: dt.datetime = CHANGES_CUTOFF) -> DataFrame:
     """Apply the removes after the cutoff to the carts snapshot taken before it."""
     s = Store(spark, root)
-    snapshot, after = _snapshot_and_changes(s)
+    snapshot, after = _snapshot_and_changes(s, cutoff)
     return C.remove_from_carts(snapshot, after.filter(F.col("op") == "remove"))
 
 
-def update_quantities(spark: SparkSession, root: str) -> DataFrame:
+def update_quantities(spark: SparkSession, root: str, cutoff: dt.datetime = CHANGES_CUTOFF) -> DataFrame:
     """Apply the positive quantity updates after the cutoff to existing lines of the snapshot."""
     s = Store(spark, root)
-    snapshot, after = _snapshot_and_changes(s)
+    snapshot, after = _snapshot_and_changes(s, cutoff)
     return C.update_quantities(snapshot, after.filter(F.col("op") == "set"))
 
 
-def apply_cart_changes(spark: SparkSession, root: str) -> DataFrame:
+def apply_cart_changes(
+    spark: SparkSession, root: str, cutoff: dt.datetime = CHANGES_CUTOFF, tables: str | None = None
+) -> DataFrame:
     """Merge the events after the cutoff into the previous carts version.
 
-    Version 1 of the carts table is the replay before the cutoff; the job
-    reads it with only the later events and writes version 2 beside it.
+    Version 1 of the carts table holds the carts before the cutoff, version 2
+    those after all events. With a folder ``tables`` the versions stay there:
+    a version that is complete is read, not made again, so a run after a stop
+    goes on where the last one ended, and one that finds version 1 decodes
+    only the requests after the cutoff.
     """
     s = Store(spark, root)
-    carts_dir = s.table_dir("carts_versions")
-    events = s.cart_events()
-    from basketry.sources import read_version, write_version
-
-    before = events.filter(F.col("ts") < F.lit(CHANGES_CUTOFF))
-    write_version(C.replay_carts(before, s.products(), s.seq_width), carts_dir, 1)
-    previous = read_version(spark, carts_dir, 1)
-    later = events.filter(F.col("ts") >= F.lit(CHANGES_CUTOFF))
-    write_version(C.apply_cart_changes(previous, later, s.products(), s.seq_width), carts_dir, 2)
-    return read_version(spark, carts_dir, 2)
+    folder = f"{tables.rstrip('/')}/carts-{cutoff:%Y%m%dT%H%M%S}" if tables else s.table_dir("carts_versions")
+    made = committed_versions(spark, folder)
+    if 1 not in made:
+        before = s.decode_events("events_before", F.col("ts") < F.lit(cutoff))
+        write_version(C.replay_carts(before, s.products()), folder, 1)
+    if 2 not in made:
+        later = s.decode_events("events_after", F.col("ts") >= F.lit(cutoff))
+        write_version(C.apply_cart_changes(read_version(spark, folder, 1), later, s.products()), folder, 2)
+    return read_version(spark, folder, 2)
 
 
 def audit_checkouts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from basketry.operators.carts import cart_values
 from basketry.plans.store import Store
 from basketry.sources import check_unique_key, clean_account_requests, clean_shop_requests
 
-# Listing page shown by the one-page job.
+# Listing page that the one-page job shows unless told otherwise.
 LISTING_PAGE = 3
 
 
@@ -50,9 +50,9 @@ def recent_products(spark: SparkSession, root: str) -> DataFrame:
     return K.recent_products(Store(spark, root).products(), 4)
 
 
-def catalog_page(spark: SparkSession, root: str) -> DataFrame:
+def catalog_page(spark: SparkSession, root: str, page: int = LISTING_PAGE) -> DataFrame:
     """One page of the newest-first listing, as the listing page shows it."""
-    return K.catalog_page(Store(spark, root).products(), LISTING_PAGE, K.PAGE_SIZE)
+    return K.catalog_page(Store(spark, root).products(), page, K.PAGE_SIZE)
 
 
 def count_products(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +75,7 @@ def export_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _page_requests(s: Store, page: str) -> DataFrame:
-    raw = s.raw_shop_requests().filter(F.col("query").getItem("page") == F.lit(page))
-    return raw.dropDuplicates(["seq"])
+    return s.raw_shop_requests().filter(F.col("query").getItem("page") == F.lit(page))
 
 
 def lookup_products(spark: SparkSession, root: str) -> DataFrame:

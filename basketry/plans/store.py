@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.cart_events import decode_cart_requests, distinct_events
@@ -81,19 +81,19 @@ class Store:
         write_version(df, self.table_dir(name))
         return read_version(self.spark, self.table_dir(name))
 
-    def cart_request_log(self) -> DataFrame:
-        """Cart-page requests without copies, the only shop rows carts need."""
-        cart = self.raw_shop_requests().filter(F.col("query").getItem("page") == F.lit("cart"))
-        return distinct_requests(cart)
-
     def logout_log(self) -> DataFrame:
         return self.account_ops("logout")
 
+    def decode_events(self, name: str, wanted: Column | None = None) -> DataFrame:
+        """Cart events of the requests that are ``wanted`` (all by default), written as table ``name``."""
+        wanted = F.lit(True) if wanted is None else wanted
+        cart = self.raw_shop_requests().filter(wanted).withColumn("shipping", F.col("form").getItem("shipping"))
+        logouts = self.raw_account_requests().filter(wanted).withColumn("shipping", F.lit(None).cast("string"))
+        return self.publish(name, distinct_events(decode_cart_requests(cart, logouts, keep=("shipping",))))
+
     @cached_property
     def _cart_events(self) -> DataFrame:
-        cart = self.raw_shop_requests().withColumn("shipping", F.col("form").getItem("shipping"))
-        logouts = self.raw_account_requests().withColumn("shipping", F.lit(None).cast("string"))
-        return self.publish("cart_events", distinct_events(decode_cart_requests(cart, logouts, keep=("shipping",))))
+        return self.decode_events("cart_events")
 
     def cart_events(self) -> DataFrame:
         """Typed cart events of both logs with the shipping choice sent along, written once per run."""

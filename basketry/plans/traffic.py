@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import sketches as SK
 from basketry.operators import traffic as T
-from basketry.operators.carts import cart_values, valid_adds
+from basketry.operators.carts import cart_values, positive_adds
 from basketry.operators.checkouts import audit_checkouts
 from basketry.plans.store import Store
 from basketry.sources.ingest import routed_page
@@ -21,7 +21,7 @@ def session_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_request_volume(spark: SparkSession, root: str) -> DataFrame:
     """Shop requests and distinct sessions per UTC hour and routed page."""
-    return T.hourly_request_volume(Store(spark, root).shop_requests())
+    return T.hourly_request_volume(Store(spark, root).raw_shop_requests())
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 def rejected_add_summary(spark: SparkSession, root: str) -> DataFrame:
     """Add-to-cart submissions counted by outcome: accepted or the reason for rejection."""
     s = Store(spark, root)
-    return T.add_outcomes(s.cart_request_log(), s.products())
+    return T.add_outcomes(s.raw_shop_requests(), s.products())
 
 
 def approx_daily_active_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -51,19 +51,16 @@ def approx_daily_active_sessions(spark: SparkSession, root: str) -> DataFrame:
     return SK.daily_active_sessions(Store(spark, root).raw_shop_requests())
 
 
-def _valid_adds(s: Store) -> DataFrame:
-    return valid_adds(s.cart_events(), s.products())
-
-
 def approx_product_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct sessions that validly added each product (HyperLogLog++)."""
-    return SK.product_reach(_valid_adds(Store(spark, root)))
+    """Estimated distinct sessions that validly added each product (HyperLogLog)."""
+    s = Store(spark, root)
+    return SK.product_reach(positive_adds(s.cart_events()), s.products())
 
 
 def approx_top_added_products(spark: SparkSession, root: str) -> DataFrame:
     """Products holding at least one percent of valid adds, found with bounded memory."""
-    hits = SK.heavy_hitters(_valid_adds(Store(spark, root)).select("product_id"), "product_id", 0.01)
-    return hits.withColumnRenamed("estimate", "adds_estimate")
+    s = Store(spark, root)
+    return SK.top_added_products(positive_adds(s.cart_events()), s.products())
 
 
 def approx_cart_value_quantiles(spark: SparkSession, root: str) -> DataFrame:

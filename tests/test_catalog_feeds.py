@@ -12,7 +12,7 @@ from basketry.functions import NUMERIC_PATTERN
 from basketry.operators import catalog as K
 from basketry.operators import feeds as FD
 from basketry.operators import sketches as SK
-from basketry.operators.carts import valid_adds
+from basketry.operators.carts import positive_adds, valid_adds
 from basketry.plans import catalog, traffic
 from basketry.plans.store import Store
 from basketry.sources import read_catalog_json, read_products
@@ -145,9 +145,13 @@ def test_sketches_within_bounds(spark, request, which):
     assert daily.keys() == exact.keys()
     assert all(abs(daily[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
-    adds = valid_adds(s.cart_events(), s.products())
+    adds, given = valid_adds(s.cart_events(), s.products()), positive_adds(s.cart_events())
     counts = {r["product_id"]: r["n"] for r in adds.groupBy("product_id").agg(F.count("*").alias("n")).collect()}
     total = sum(counts.values())
-    hits = {r["product_id"]: r["estimate"] for r in SK.heavy_hitters(adds.select("product_id"), "product_id", 0.01).collect()}
+    hits = {r["product_id"]: r["adds_estimate"] for r in SK.top_added_products(given, s.products()).collect()}
     assert {p for p, n in counts.items() if n >= 0.01 * total} <= hits.keys()
     assert all(counts[p] >= 0.005 * total and abs(v - counts[p]) <= 0.05 * counts[p] for p, v in hits.items())
+    reach = {r["product_id"]: r["sessions_estimate"] for r in traffic.approx_product_reach(spark, root).collect()}
+    sessions = {r["product_id"]: r["n"] for r in adds.groupBy("product_id").agg(F.count_distinct("session_id").alias("n")).collect()}
+    assert reach.keys() == sessions.keys()
+    assert all(abs(reach[p] - n) <= 0.05 * n for p, n in sessions.items())

@@ -86,7 +86,7 @@ def test_cart_totals_shipping_choice(spark, odd):
     s = Store(spark, odd)
     totals = {r["session_id"]: r for r in carts.cart_totals(spark, odd).collect()}
     assert set(totals) == {r["session_id"] for r in s.carts().collect()}
-    cart = s.cart_request_log().collect()
+    cart = s.shop_requests().filter(F.col("query")["page"] == "cart").collect()
     latest = {}
     for r in cart:
         f = r["form"]
