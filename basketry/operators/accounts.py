@@ -434,15 +434,19 @@ def repeated_signup_attempts(judged_signups: DataFrame) -> DataFrame:
     (refusals before the request that created the account, or all of them when
     none did), created_seq (null when no sign-up created it) and
     registered_before (the address belonged to a user before the log).
-    Every judged row already carries its address's creating request, so this
-    is one grouped aggregate, combined map-side for a heavily retried address.
+    Every judged row already carries its address's creating request. An
+    address's attempts are dealt to several tasks, then their counts are added.
     """
     creator = F.when(F.col("_taken").isNull(), F.col("_first"))
     refused = F.col("outcome") != "created"
     before = refused & (creator.isNull() | (F.col("seq") < creator))
-    per_address = (
+    counts = ["attempts", "mismatched", "taken", "refused_before_created"]
+    per_part = (
         judged_signups.filter(F.col("_ek").isNotNull())
-        .groupBy(F.col("_ek").alias("address"))
+        .withColumns({"address": F.col("_ek"), "_part": F.pmod(F.col("seq"), F.lit(64))})
+        .select("address", "_part", "seq", "outcome", "_first", "_taken")
+        .repartition("address", "_part")
+        .groupBy("address", "_part")
         .agg(
             F.count("*").alias("attempts"),
             F.count(F.when(F.col("outcome") == "password_mismatch", 1)).alias("mismatched"),
@@ -452,4 +456,9 @@ def repeated_signup_attempts(judged_signups: DataFrame) -> DataFrame:
             F.max(F.col("_taken").isNotNull()).alias("registered_before"),
         )
     )
+    per_address = per_part.groupBy("address").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.min("created_seq").alias("created_seq"),
+        F.max("registered_before").alias("registered_before"),
+    )
     return per_address.filter((F.col("mismatched") + F.col("taken")) > 0)
