@@ -40,9 +40,19 @@ BASE_RULES = [
     Rule("hex", "[0-9a-f]+", 0, 24),
 ]
 
+#: What may stand between the lines of a key, in quoted mail or source code, and a key's characters, with escapes like \n.
+_GAP, _KEY = r"""[\s"'>|,#*+]*+""", r"[A-Za-z0-9+/\\]"
+_LINE, _REST = rf"(?<!=){_GAP}{_KEY}{{16,}}+={{0,2}}+", rf"(?<!=){_GAP}{_KEY}++={{0,2}}+"
+#: All up to the END line. Where that is missing: headers, long lines and a shorter last one, or what is left of a text cut in the first line.
+#: Possessive repeats keep Java's stack flat on keys of any length.
+_KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:\\[nr])*+(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+(?:(?:{_LINE})++(?:{_REST})?+|{_REST}(?![\s\S]))?+)"
+)
+
 #: Formats with a fixed mark of their own.
 FORMAT_RULES = [
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
     Rule("github", "gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
