@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from basketry.llm.text import code_points, mix
 
-#: Characters in a hashed run, and hashes in a window: any 95 shared characters are found.
-SIZE, WINDOW = 32, 64
+#: Characters in a hashed run, and hashes in a window: any 8 shared characters in a row are found.
+SIZE, WINDOW = 5, 4
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _LOW = np.uint64(0xFFFFFFFF)
+#: The two hexadecimal digits of each byte.
+_HEX = np.frombuffer(bytes(range(256)).hex().encode(), dtype=np.uint16)
+#: Rows fingerprinted at a time; fingerprints are several times as long as their texts.
+_ROWS = 64
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -62,21 +66,36 @@ def winnow(chars: np.ndarray, size: int = SIZE, window: int = WINDOW) -> tuple[n
         span *= 2
     if rest := window - span:
         least = np.minimum(least[:-rest], least[rest:])
-    kept = np.unique(least)
-    positions = (_LOW - (kept & _LOW)).astype(np.int64)
-    order = np.argsort(positions)
-    return (kept >> np.uint64(32))[order], positions[order]
+    # From window to window, the place of the smallest hash never goes back.
+    kept = least[np.concatenate([[True], least[1:] != least[:-1]])]
+    return kept >> np.uint64(32), (_LOW - (kept & _LOW)).astype(np.int64)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two fingerprints' hashes; 1 when both are empty."""
-    a, b = np.unique(a), np.unique(b)
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / (len(a) + len(b) - shared) if len(a) or len(b) else 1.0
+    # Hashes have 32 bits, which sort faster in a type of that size.
+    a, b = (np.sort(x.astype(np.uint32)) for x in (a, b))
+    a, b = (x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x for x in (a, b))
+    both = np.sort(np.concatenate([a, b]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared / (len(both) - shared) if len(both) else 1.0
 
 
 def _written(hashes: np.ndarray, positions: np.ndarray) -> str:
-    return " ".join([f"{h:08x}@{p}" for h, p in zip(hashes.tolist(), positions.tolist())])
+    """``hash@position`` entries, joined by spaces."""
+    if not len(hashes):
+        return ""
+    digits = len(str(positions[-1]))
+    out = np.full((len(hashes), digits + 10), ord(" "), dtype=np.uint8)
+    out[:, :8] = _HEX[hashes.astype(">u4").view(np.uint8)].view(np.uint8).reshape(-1, 8)
+    out[:, 8] = ord("@")
+    kept, rest = np.ones(out.shape, dtype=bool), positions.astype(np.uint32)
+    for k in range(digits):
+        # Zeros before the first digit are left out.
+        kept[:, 8 + digits - k] = rest > 0 if k else True
+        rest, digit = np.divmod(rest, np.uint32(10))
+        out[:, 8 + digits - k] = digit + ord("0")
+    return out[kept][:-1].tobytes().decode("ascii")
 
 
 def fingerprint_texts(docs: DataFrame, text: str = "text", versions: dict[str, str] | None = None) -> DataFrame:
@@ -95,12 +114,12 @@ def fingerprint_texts(docs: DataFrame, text: str = "text", versions: dict[str, s
     kept = [c for c in docs.columns if c not in texts and c not in made]
 
     def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = batch[kept].copy()
-            own = [winnow(code_points(t)) for t in batch["_text"]]
+        for part in (batch[i : i + _ROWS] for batch in batches for i in range(0, len(batch), _ROWS)):
+            out = part[kept].copy()
+            own = [winnow(code_points(t)) for t in part["_text"]]
             out["fingerprint"] = [_written(*x) for x in own]
             for name in versions:
-                other = [winnow(code_points(t)) for t in batch[f"_text_{name}"]]
+                other = [winnow(code_points(t)) for t in part[f"_text_{name}"]]
                 out[f"{name}_fingerprint"] = [_written(*x) for x in other]
                 out[f"near_{name}"] = [likeness(x[0], y[0]) for x, y in zip(own, other)]
             yield out[[*kept, *made]]
