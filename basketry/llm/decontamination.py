@@ -1,25 +1,24 @@
 """Benchmark items inside training documents.
 
-A document's windows of an item's length get a 64-bit SimHash of their words.
-Fingerprints are cut into blocks, one more than the bits that may differ, so
-a window and an item within that radius agree in at least one block. Pairs
-found this way are verified by the exact weighted similarity of their
-five-word shingles.
-
-Only windows that share a shingle with some item get a fingerprint: without
-one, the similarity is 0. Everything runs as DataFrame operations.
+A document's windows of an item's length are compared with the item by the
+exact weighted similarity of their five-word shingles. A similar window holds
+at least one of the item's heaviest shingles, its keys: without them, the
+others weigh too little. So only documents that hold a key of an item are
+compared with it, and no leak is lost.
+
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.text import whole_text, word_hashes
 from basketry.session import new_run_folder
 
-#: Words in a shingle, and bits in which fingerprints may differ.
-SIZE, RADIUS = 5, 11
+#: Words in a shingle.
+SIZE = 5
 
 
 def shingles(words: Column) -> Column:
@@ -28,27 +27,7 @@ def shingles(words: Column) -> Column:
     return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, SIZE)]))
 
 
-def simhash(words: Column) -> Column:
-    """The 64-bit SimHash of word hashes, as a text of zeros and ones."""
-
-    def bit(place: Column) -> Column:
-        ones = F.aggregate(words, F.lit(0), lambda n, w: n + F.getbit(w, place).cast("int"))
-        return F.when(2 * ones > F.size(words), F.lit("1")).otherwise(F.lit("0"))
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(63)), bit), "")
-
-
-def hamming_blocks(bits: Column, radius: int) -> Column:
-    """``radius + 1`` blocks that together make up the fingerprint, each with its number."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[F.concat(F.lit(f"{k}:"), F.substring(bits, a + 1, b - a)) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-
-
-def _number(bits: Column) -> Column:
-    return F.conv(bits, 2, -10).cast("long")
-
-
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, radius: int = RADIUS) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity, start, words): documents of ``docs`` (doc_id, text) that hold an item of ``items`` (item_id, text).
 
     ``similarity`` is the weight of the shingles that window and item share over that
@@ -68,21 +47,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, radius
     held = worded.select("item_id", "length", F.posexplode(shingles(F.col("words"))).alias("offset", "shingle"))
     places = store(held.select("shingle", "offset", "length").distinct(), "places")
     weights = held.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    weighted = held.select("item_id", "shingle").distinct().join(weights, "shingle").groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("item"))
-    blocks = F.explode(hamming_blocks(F.col("bits"), radius)).alias("block")
-    prints = worded.withColumn("bits", simhash(F.col("words"))).join(weighted, "item_id")
-    prints = store(prints.select("item_id", "length", "item", _number(F.col("bits")).alias("item_print"), blocks), "items")
+    weighted = store(held.select("item_id", "length", "shingle").distinct().join(weights, "shingle"), "weights")
+    prints = store(weighted.groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("item")), "items")
+    # The weight of a shingle and all lighter ones; a window that holds none heavier shares no more than that.
+    item = Window.partitionBy("item_id")
+    lighter = F.sum("weight").over(item.orderBy("weight", "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    keys = weighted.withColumn("lighter", lighter).withColumn("total", F.sum("weight").over(item))
+    # The margin covers rounding in the sums.
+    keys = store(keys.filter(F.col("lighter") >= F.col("total") * (threshold - 1e-9)).select("shingle", "item_id", "length"), "keys")
 
     words = docs.select("doc_id", word_hashes(whole_text()).alias("words"))
     runs = words.select("doc_id", F.posexplode(shingles(F.col("words"))).alias("at", "shingle"))
+    # Only shingles that items hold go on from here.
+    runs = store(runs.join(places.select("shingle").distinct(), "shingle", "left_semi"), "runs")
     starts = runs.join(places, "shingle").select("doc_id", F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length").alias("window"))
     windows = store(starts.groupBy("doc_id").agg(F.collect_set("window").alias("windows")), "windows")
+    pairs = store(runs.join(keys, "shingle").select("doc_id", "item_id", "length").distinct(), "pairs")
 
     own = words.join(windows, "doc_id").dropDuplicates(["doc_id"]).withColumn("window", F.explode("windows"))
     own = own.select("doc_id", "window.start", "window.length", F.slice("words", F.col("window.start") + 1, F.col("window.length")).alias("words"))
-    own = store(own.select("doc_id", "start", "length", F.array_distinct(shingles(F.col("words"))).alias("own"), simhash(F.col("words")).alias("bits")), "fingerprints")
-    near = own.select("doc_id", "start", "length", "own", _number(F.col("bits")).alias("print"), blocks).join(prints, ["length", "block"])
-    near = near.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+    own = own.select("doc_id", "start", "length", F.array_distinct(shingles(F.col("words"))).alias("own"))
+    near = own.join(pairs, ["doc_id", "length"]).join(prints, "item_id")
 
     weigh = lambda entries: F.aggregate(entries, F.lit(0.0), lambda total, x: total + x["weight"])
     shared = F.filter("item", lambda x: F.array_contains("own", x["shingle"]))

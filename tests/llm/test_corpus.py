@@ -76,6 +76,21 @@ def test_leaks(spark):
     assert all(r.start == 50 and r.similarity == 1 for r in found if r.doc_id < 10)
 
 
+def test_leaks_with_one_rewritten_run(spark):
+    rng = random.Random(13)
+    items, texts = {}, {}
+    for i in range(300):
+        items[i] = [f"w{i}x{k}" for k in range(rng.randrange(100, 500))]
+        # As many new words in a row as a similarity of 0.8 allows.
+        count = len(items[i]) - 4
+        run = count // 9 - 4
+        at = rng.randrange(5, len(items[i]) - run - 5)
+        texts[i] = words(rng, 20) + items[i][:at] + [f"new{i}x{k}" for k in range(run)] + items[i][at + run :]
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{name} long, text string")
+    found = decontamination.find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in items}
+
+
 def test_archives_give_back_every_page(spark):
     rng = random.Random(10)
     pages = [(i, f"http://host/{i} a\n", "<p>" + " ".join(words(rng, 200))) for i in range(300)]
