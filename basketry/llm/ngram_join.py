@@ -144,8 +144,9 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
     ``size``-word runs reaches ``threshold``. ``class_id`` is the smallest id that
     a document reaches over links, ``copy_of`` the smallest id with an equal
     set, ``n_links`` the number of other documents linked to it, copies
-    included. Texts shorter than ``size`` words are one run. Documents
-    without words, null and empty texts among them, are linked to nothing.
+    included. Texts shorter than ``size`` words are one run. Texts without any
+    word, such as rules or emoji, are linked to their exact copies; null and
+    empty texts are linked to nothing.
     Rows that repeat an id count as copies. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "similar-documents")
@@ -158,9 +159,9 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, bands = [], []
-            for words in batch["words"]:
+            for words, wordless in zip(batch["words"], batch["wordless"]):
                 shingles = shingle_set(words, size)
-                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else wordless)
                 # Each band's values become one number; the band's own number is part of it.
                 values = minhash(shingles).reshape(BANDS, ROWS).astype(np.uint64) if len(shingles) else np.zeros((0, ROWS), dtype=np.uint64)
                 joined = np.arange(len(values), dtype=np.uint64)
@@ -170,7 +171,10 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
             yield pd.DataFrame({"doc_id": batch["doc_id"], "set_key": keys, "bands": bands})
 
     worded = docs.select("doc_id", word_hashes(whole_text()).alias("words"))
-    sketches = store(worded.mapInPandas(sketch, f"doc_id {kind}, set_key binary, bands array<long>"), "sketches")
+    # A text without words is known by itself.
+    wordless = F.when((F.size("words") == 0) & (F.col("text") != ""), F.unhex(F.md5("text"))).alias("wordless")
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("words", word_hashes(F.col("text"))).select("doc_id", "words", wordless)
+    sketches = store(texts.mapInPandas(sketch, f"doc_id {kind}, set_key binary, bands array<long>"), "sketches")
     keyed = sketches.filter(F.col("set_key").isNotNull())
     classes = store(keyed.groupBy("set_key").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")), "classes")
 

@@ -61,6 +61,15 @@ def test_join_equals_brute_force(spark, rows, monkeypatch):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_copies_without_words_form_a_class(spark):
+    texts = ["-----", "\U0001f600 !", "-----", "----", "\U0001f600 !", "-----", "", "", None, None]
+    found = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(r.class_id, r.copy_of, r.n_links) for r in found.orderBy("doc_id").collect()] == [
+        *[(0, 0, 2), (1, 1, 1), (0, 0, 2), (3, 3, 0), (1, 1, 1), (0, 0, 2)],
+        *[(i, i, 0) for i in range(6, 10)],
+    ]
+
+
 def test_leaks(spark):
     rng = random.Random(9)
     items = {i: words(rng, 14 + 20 * i) for i in range(4)}
