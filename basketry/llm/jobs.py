@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontamination, language, language_model, licenses, ngram_join, secrets, toxicity, warc
-from basketry.llm.text import fold, read_table
+from basketry.llm import byte_bpe, decontamination, language, language_model, licenses, near_copies, ngram_join, secrets, spelling, toxicity, warc
+from basketry.llm.text import fold, read_table, whole_text
 from basketry.session import new_run_folder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -19,6 +19,17 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return ngram_join.similar_documents(read_table(spark, root, "documents"))
 
 
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word runs are at least 85% alike, each with the one document to keep."""
+    return near_copies.group_near_copies(read_table(spark, root, "documents"))
+
+
+def group_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """The common words of all documents, each with the more frequent word that it may be a misspelling of."""
+    words = read_table(spark, root, "documents").select(F.explode(spelling.text_words(whole_text())).alias("word"))
+    return spelling.group_spellings(words)
+
+
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all web pages as WARC records and read the archives back, one row for each record."""
     return warc.archive_pages(read_table(spark, root, "pages"), new_run_folder(spark, "archives"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections.abc import Callable
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.session import new_run_folder
+
 #: A word is a run of letters and digits; everything else separates words.
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 
@@ -32,6 +36,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stored_tables(spark: SparkSession, label: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that writes a DataFrame under a name in a new folder of this run, and reads it back."""
+    folder = new_run_folder(spark, label)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return store
+
+
+def small_letters(text: Column) -> Column:
+    """A text with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def whole_text(name: str = "text") -> Column:
     """The text column, with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))
