@@ -47,7 +47,7 @@ def signatures(sets: list[np.ndarray], places: int = BANDS * ROWS) -> np.ndarray
     owner, items = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
     swaps: list[np.ndarray] = []
     for rank in range(places):
-        random = mix(items + np.uint64(rank + 1) * np.uint64(0x9E3779B97F4A7C15))
+        random = mix(items + np.uint64((rank + 1) * 0x9E3779B97F4A7C15 % 2**64))
         drawn = rank + ((random & np.uint64(0xFFFFFFFF)) * np.uint64(places - rank) >> np.uint64(32)).astype(np.int64)
         # What earlier swaps of the shuffle have left at the place drawn.
         place = drawn
