@@ -31,6 +31,13 @@ def star_edges(holders: DataFrame, key: str, node: str = "id") -> DataFrame:
     )
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node links to one other node, which links to none."""
+    ends = links.select(F.col("src").alias("id"), F.lit(2).alias("_end")).unionByName(links.select(F.col("dst").alias("id"), F.lit(1).alias("_end")))
+    # A node may be the end of many links or the start of one.
+    return ends.groupBy("id").agg(F.max("_end").alias("_end"), F.count("*").alias("_n")).filter("_end = 2 and _n > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, group_id) for every node on an edge; group_id is the lowest id.
 
@@ -50,14 +57,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def star(both: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each node's neighbours, with the lowest id among node and neighbours."""
-        lowest = store(both.groupBy("src").agg(F.least(F.min("dst"), F.min("src")).alias("_low")))
+        lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.min("src")).alias("_low"))
         return both.join(lowest, "src"), lowest
 
     loops = edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct()
     links = edges.filter(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    links, before = store(links.distinct()), None
-    while (state := links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()) != before:
-        before = state
+    links = store(links.distinct())
+    while not _all_stars(links):
         near, _ = star(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
         large = store(near.filter("dst > src").select(F.col("dst").alias("src"), F.col("_low").alias("dst")).distinct())
         near, lowest = star(large)

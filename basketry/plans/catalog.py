@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from basketry.operators import catalog as K
 from basketry.operators import feeds as FD
 from basketry.operators.carts import cart_values
+from basketry.operators.similar_items import group_similar_items
 from basketry.plans.store import Store
-from basketry.sources import check_unique_key, clean_account_requests, clean_shop_requests
+from basketry.sources import check_unique_key, clean_account_requests, clean_shop_requests, read_table
 
 # Listing page that the one-page job shows unless told otherwise.
 LISTING_PAGE = 3
@@ -158,3 +159,8 @@ def build_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Every period in which a product's feed price stayed the same, written as the price history table."""
     s = Store(spark, root)
     return s.publish("price_history", FD.build_price_history(_entries(s)))
+
+
+def resolve_similar_items(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of partner catalog entries that describe one item, despite misspelled titles and reworded descriptions."""
+    return group_similar_items(read_table(spark, root, "partner_items"))

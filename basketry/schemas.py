@@ -120,12 +120,23 @@ SESSION_IDENTITIES = StructType(
     ]
 )
 
+PARTNER_ITEMS = StructType(
+    [
+        StructField("item_id", LongType()),
+        StructField("source", StringType()),
+        StructField("title", StringType()),
+        StructField("description", StringType()),
+        StructField("price", DecimalType(12, 2)),
+    ]
+)
+
 TABLES = {
     "products": PRODUCTS,
     "users": USERS,
     "shop_requests": SHOP_REQUESTS,
     "account_requests": ACCOUNT_REQUESTS,
     "catalog_feed": CATALOG_FEED,
+    "partner_items": PARTNER_ITEMS,
 }
 
 ACCOUNT_OPS = ("signup", "signin", "verify", "forgot", "reset", "profile", "logout")
