@@ -30,7 +30,7 @@ from basketry.llm.text import whole_text
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text in a block, and the longest word, in bytes, that the fold takes; longer ones merge through a heap.
-BLOCK_CHARS, FOLD_BYTES = 32_000_000, 64
+BLOCK_CHARS, FOLD_BYTES = 4_000_000, 64
 _NEVER = (1 << 31) - 1
 
 
@@ -171,26 +171,39 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def join_pieces(ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
     """(doc_id, ids) with the token ids of every whole text in ``docs`` (doc_id, text), as little-endian 32-bit integers.
 
-    ``ranks`` must hold all single bytes. Null and empty texts have no ids;
-    repeated rows are encoded each; other columns are ignored.
+    With ``decode``, the column ``decoded`` holds the bytes that the ids stand
+    for; one Python worker does both. ``ranks`` must hold all single bytes.
+    Null and empty texts have no ids; repeated rows are encoded each; other
+    columns are ignored.
     """
     merges = RankedMerges(ranks)
+    pieces = {rank: token for token, rank in ranks.items()} if decode else {}
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         split = word_splitter()
         for batch in batches:
             block = np.cumsum(batch["text"].str.len().to_numpy()) // BLOCK_CHARS
-            for _, part in batch.groupby(block):
+            # Each block is handed on before the next one takes memory.
+            for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(block)) + 1):
                 numbers = defaultdict(count().__next__)
-                texts = [np.array([numbers[w] for w in split(t)], dtype=np.int32) for t in part["text"]]
+                texts = [np.array([numbers[w] for w in split(t)], dtype=np.int32) for t in batch["text"].iloc[at]]
                 ids, starts, lengths = merges.encode([w.encode() for w in numbers])
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [ids[_spread(starts[t], lengths[t])].tobytes() for t in texts]})
+                out = {"doc_id": batch["doc_id"].iloc[at], "ids": [ids[_spread(starts[t], lengths[t])].tobytes() for t in texts]}
+                if decode:
+                    out["decoded"] = [join_pieces(i, pieces) for i in out["ids"]]
+                yield pd.DataFrame(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(encode, f"doc_id {kind}, ids binary")
+    columns = f"doc_id {kind}, ids binary" + ", decoded binary" * decode
+    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(encode, columns)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -199,8 +212,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            decoded = [b"".join(map(pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())) for ids in batch["ids"]]
-            yield batch.assign(decoded=decoded)
+            yield batch.assign(decoded=[join_pieces(ids, pieces) for ids in batch["ids"]])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInPandas(decode, f"doc_id {kind}, ids binary, decoded binary")

@@ -42,8 +42,7 @@ def vocabulary(folder: str | None = None) -> dict[bytes, int]:
 
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text decoded from them."""
-    ranks = vocabulary()
-    return byte_bpe.token_digests(byte_bpe.decode_documents(byte_bpe.encode_documents(read_table(spark, root, "documents"), ranks), ranks))
+    return byte_bpe.token_digests(byte_bpe.encode_documents(read_table(spark, root, "documents"), vocabulary(), decode=True))
 
 
 def score_language_model(spark: SparkSession, root: str) -> DataFrame:
