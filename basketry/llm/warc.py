@@ -186,7 +186,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                 sink = store.open_output_stream(place, compression=None)
                 writer = ArchiveWriter(sink)
             for page_id, url, html, holder in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
-                writer.add(write_record(page_id, url, html.encode(), None if pd.isna(holder) else int(holder), date))
+                writer.add(write_record(page_id, url, html.encode(), holder and int(holder), date))
                 records += 1
         if writer:
             writer.close()
@@ -194,7 +194,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             sink.close()
             yield pd.DataFrame({"archive": [path], "records": [records], "bytes": [size]})
 
-    marked = mark_revisits(pages, folder, min_revisit_bytes)
+    # As text, since pandas would round large ids next to nulls.
+    marked = mark_revisits(pages, folder, min_revisit_bytes).withColumn("refers_to", F.col("refers_to").cast("string"))
     marked.mapInPandas(archive, "archive string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
@@ -228,9 +229,8 @@ def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=columns)
-    frame["refers_to"] = frame["refers_to"].astype("Int64")
-    return frame
+    frame = pd.DataFrame(rows, columns=columns, dtype=object)
+    return frame.assign(refers_to=pd.array([row["refers_to"] for row in rows], dtype="Int64"))
 
 
 def archive_pages(pages: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:

@@ -103,7 +103,8 @@ def test_leaks_with_one_rewritten_run(spark):
 def test_archives_give_back_every_page(spark):
     rng = random.Random(10)
     pages = [(i, f"http://host/{i} a\n", "<p>" + " ".join(words(rng, 200))) for i in range(300)]
-    pages += [(1000, None, None), (1001, "u", ""), (1002, "u", pages[5][2]), (1003, "u", "é" * 100_000)]
+    # Ids that a double cannot hold.
+    pages += [(2**60 + 1, "u", "twice"), (2**60 + 3, "u", "twice"), (1000, None, None), (1001, "u", ""), (1002, "u", pages[5][2]), (1003, "u", "é" * 100_000)]
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, payload string").coalesce(2)
     manifest = warc.write_archives(table, new_run_folder(spark, "test"))
     with open(manifest.first().archive.removeprefix("file:"), "rb") as archive:
