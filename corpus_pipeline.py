@@ -2,8 +2,7 @@
 
 Each stage is a function of the session, the documents that the stage before
 it kept, and the folder of the tables. All but the last return the columns of
-``documents``. Columns that a stage works with give way to it; all others pass
-through. Rows that repeat an id are one document to every stage.
+``documents``, whatever further columns they have. Rows that repeat an id are one document to every stage.
 """
 
 from __future__ import annotations
@@ -45,9 +44,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace secrets in the texts by a mark; every document stays, and ``n_chars`` follows its text."""
-    clean = redact_secrets(find_secrets(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replace secrets in the texts by a mark; every document stays, and ``n_chars`` follows where a text changes."""
+    # The other columns travel as one, so that none of their names can clash.
+    clean = redact_secrets(find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row"))))
+    same = F.col("text").eqNullSafe(F.col("row.text"))
+    length = F.when(same, F.col("row")["n_chars"]).otherwise(F.length("text")) if "n_chars" in docs.columns else None
+    changed = {"text": F.col("text"), "n_chars": length}
+    return clean.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -121,11 +121,45 @@ def test_archives_give_back_every_page(spark):
     assert warc.archive_pages(table.limit(0), new_run_folder(spark, "test")).count() == 0
 
 
-def test_pipeline_stages(spark, sf0001):
-    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
-    columns = docs.columns
+@pytest.fixture(scope="module")
+def collection(spark):
+    """A folder of small tables, and which documents each stage has to drop. The credential is made up."""
+    rng = random.Random(14)
+    text = lambda size: " ".join(words(rng, size))
+    item, copied = text(30), text(60)
+    docs = {i: text(40) + (" blockhead" if i % 4 == 0 else "") for i in range(400)}
+    docs |= {1001: copied, 1002: copied + " end", 1003: copied, 1004: f"{text(9)} {item} {text(9)}"}
+    docs |= {1005: "My password = hunter2hunter2 is é.", 1006: None, 1007: "", 1008: " \n"}
+    root = new_run_folder(spark, "collection")
+    rows = [(i, t, "en", None, len(t or ""), i, "x", "y") for i, t in docs.items()]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, secrets long, _kinds string, score string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{root}/labels.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    dropped = {"toxicity": set(range(0, 400, 4)), "near_duplicates": {1002, 1003}, "benchmark_leaks": {1004}, "secrets": set(), "tokens": set()}
+    return root, docs, dropped
+
+
+def test_each_stage_drops_and_changes_what_it_should(spark, collection):
+    root, texts, dropped = collection
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    rows, columns = {r.doc_id: r for r in docs.collect()}, docs.columns
     for name, stage in corpus_pipeline.STAGES:
-        kept = stage(spark, docs, sf0001)
-        assert 0.6 * docs.count() < kept.count() <= docs.count(), name
-        if name != "tokens":
-            assert kept.columns == columns
+        kept = stage(spark, docs, root)
+        found = {r.doc_id: r for r in kept.collect()}
+        assert found.keys() == rows.keys() - dropped[name], name
+        if name == "tokens":
+            assert all((r.n_tokens > 0) == bool(texts[i]) for i, r in found.items())
+            continue
+        assert kept.columns == columns
+        changed = {i for i, r in found.items() if r != rows[i]}
+        assert changed == ({1005} if name == "secrets" else set()), name
+        if name == "secrets":
+            assert found[1005].text == "My [SECRET] is é." and found[1005].n_chars == 17 and found[1005].secrets == 1005
+        docs, rows = spark.createDataFrame(list(found.values()), docs.schema), found
+
+
+def test_stages_take_empty_tables(spark, collection):
+    root = collection[0]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, spark.read.parquet(f"{root}/documents.parquet").limit(0), root).count() == 0
