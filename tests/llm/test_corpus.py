@@ -100,6 +100,45 @@ def test_leaks_with_one_rewritten_run(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in items}
 
 
+def test_leaks_equal_brute_force(spark):
+    rng = random.Random(15)
+    shared = [words(rng, 60) for _ in range(2)]
+    items = {i: words(rng, rng.choice([5, 9, 14, 30, 60, 130])) for i in range(60)}
+    # Some items hold a passage of others; some texts replace one passage by another, or insert, drop and rewrite words.
+    items |= {i: words(rng, 150) + shared[i % 2] + words(rng, 60) for i in range(60, 75)}
+    texts = {}
+    for i, item in items.items():
+        text = list(item)
+        if i >= 60:
+            text[150:210] = shared[(i + 1) % 2]
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(3)] = words(rng, rng.randrange(3))
+        texts[i] = words(rng, rng.randrange(30)) + text + words(rng, 200)
+    runs = lambda text: {tuple(text[k : k + 5]) for k in range(len(text) - 4)}
+    held = {i: runs(item) for i, item in items.items()}
+    count = defaultdict(int)
+    for item in held.values():
+        for run in item:
+            count[run] += 1
+    weigh = lambda some: sum(1 / max(count.get(run, 0), 1) for run in some)
+    expected = {}
+    for d, text in texts.items():
+        every = runs(text)
+        for i, item in held.items():
+            if weigh(every & item) >= 0.8 * weigh(item):
+                windows = [runs(text[k : k + len(items[i])]) for k in range(len(text) - len(items[i]) + 1)]
+                best = max(weigh(w & item) / weigh(w | item) for w in windows)
+                if best >= 0.8:
+                    expected[d, i] = best
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(t), 1.0) for i, t in rows.items()], f"{name} long, text string, weight double")
+    docs, benchmark = frame(texts, "doc_id"), frame(items, "item_id")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found.keys() == expected.keys() and len(found) > 40 and any(i >= 60 for i, _ in found)
+    assert all(found[k] == pytest.approx(v) for k, v in expected.items())
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
 def test_archives_give_back_every_page(spark):
     rng = random.Random(10)
     pages = [(i, f"http://host/{i} a\n", "<p>" + " ".join(words(rng, 200))) for i in range(300)]
