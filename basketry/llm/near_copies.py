@@ -161,8 +161,9 @@ def group_near_copies(docs: DataFrame, size: int = 3, threshold: float = 0.85) -
         return links[links["src"] != links["dst"]].drop_duplicates()
 
     def links(rows: DataFrame, *keys: str) -> DataFrame:
-        texts = rows.join(words.withColumnRenamed("doc_id", "id"), "id")
-        return texts.groupBy(*keys).applyInPandas(compare, f"src {kind}, dst {kind}")
+        # Texts are smaller than the hashes of their words, so these are made behind the join.
+        texts = rows.join(docs.select(F.col("doc_id").alias("id"), "text").hint("shuffle_merge"), "id")
+        return texts.withColumn("words", spaced_words(whole_text())).drop("text").groupBy(*keys).applyInPandas(compare, f"src {kind}, dst {kind}")
 
     found = store(links(placed.withColumn("label", F.col("id")).withColumn("asked", F.lit(True)), "first", "part"), "links")
     groups = store(connected_components(found), "groups")
