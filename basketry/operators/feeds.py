@@ -7,7 +7,7 @@ larger ``feed_id``, then the later position in the file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -150,10 +150,14 @@ def feed_price_drift(products: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def plain_category() -> Column:
+    """A category in lower case, without white space at its ends."""
+    return F.lower(F.regexp_replace("category", r"^\s+|\s+$", "")).alias("category")
+
+
 def catalog_price_by_category(winners: DataFrame) -> DataFrame:
     """Price range and average per normalised category of the winning entries."""
-    key = F.lower(F.regexp_replace("category", r"^\s+|\s+$", ""))
-    return winners.groupBy(key.alias("category")).agg(
+    return winners.groupBy(plain_category()).agg(
         F.count("*").alias("n_products"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from basketry import schemas
-from basketry.functions import hour_start
+from basketry.functions import email_key, hour_start
 from basketry.operators import accounts as A
 from basketry.operators.cart_events import EVENT_COLUMNS, decode_cart_requests, distinct_events
 from basketry.operators.carts import replay_carts
@@ -169,6 +169,47 @@ def stream_hourly_cart_activity(spark: SparkSession, root: str, run_folder: str
     return latest_rows(read_batches(spark, out, HOURLY_ACTIVITY_SCHEMA), ["window_start", "op"])
 
 
+SIGNIN_BURSTS_SCHEMA = "session_id long, window_start timestamp, address string, refused long"
+
+
+def refused_by_window(signins: DataFrame, users: DataFrame) -> DataFrame:
+    """(session_id, window_start, address, refused) of the refused sign-ins in a stream, by sliding hours.
+
+    An hour begins every ten minutes. A sign-in counts in it if it arrives at
+    most an hour after its end. In a log stored as it arrives, a sign-in that
+    still counts is at most two hours behind, so after three hours neither
+    its copies nor its windows need to be kept.
+    """
+    once = signins.withWatermark("ts", "3 hours").dropDuplicates(["seq", "ts"])
+    verified = users.filter("status = 1").select(email_key("email").alias("address"), "password_digest", F.lit(True).alias("_accepted")).distinct()
+    tried = once.withColumn("address", email_key("email")).join(verified, ["address", "password_digest"], "left").filter("_accepted is null")
+    hours = tried.withColumn("hour", F.window("ts", "1 hour", "10 minutes"))
+    counted = hours.filter(F.col("received_at") <= F.col("hour.end") + F.expr("INTERVAL 1 HOUR"))
+    counts = counted.groupBy("hour", "session_id", "address").agg(F.count("*").alias("refused"))
+    return counts.select("session_id", F.col("hour.start").alias("window_start"), "address", "refused")
+
+
+def stream_signin_bursts(spark: SparkSession, root: str, run_folder: str | None = None, min_refused: int = 5) -> DataFrame:
+    """Sessions with many refused sign-ins within an hour, as in password guessing.
+
+    The stream counts by address, so that a session that tries very many of
+    them is spread over tasks; the report adds these counts up.
+    """
+    run = run_folder or new_run_folder(spark, "stream-signin-bursts")
+    signins = account_stream(spark, root).filter(F.col("op") == "signin")
+    out = f"{run}/refused"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out, batch_id)
+
+    counts = refused_by_window(signins, read_users(spark, root))
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(publish), f"{run}/_checkpoint")
+    refused = latest_rows(read_batches(spark, out, SIGNIN_BURSTS_SCHEMA), ["session_id", "window_start", "address"])
+    return refused.groupBy("session_id", "window_start").agg(F.sum("refused").alias("refused"), F.count("address").alias("emails")).filter(
+        F.col("refused") >= min_refused
+    )
+
+
 # -- re-derived sessions -------------------------------------------------------------
 # Stored events are laid out by a hash bucket of the session, so re-deriving
 # the sessions of one micro-batch reads only the buckets those sessions fall in.
