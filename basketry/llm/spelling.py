@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.text import small_letters, stored_tables, whole_text
+from basketry.llm.text import small_letters, stored_tables
 
 #: Letters of Western European words.
 LETTERS = "[A-Za-zÀ-ÿ]+"
