@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions import email_key, usable_token, utc_date
 from basketry.operators import accounts as A
-from basketry.operators.carts import cart_values
+from basketry.operators import price_drops
+from basketry.operators.carts import cart_values, valid_adds
+from basketry.operators.feeds import build_price_history, flatten_feed
 from basketry.operators.graph import component_sizes, connected_components, star_edges
 from basketry.plans.store import Store
 
@@ -142,6 +144,14 @@ def lookup_profiles(spark: SparkSession, root: str) -> DataFrame:
     return A.lookup_profiles(_identities(s), s.users())
 
 
+def notify_price_drops(spark: SparkSession, root: str) -> DataFrame:
+    """A mail for every signed-in shopper whose cart holds a product that has become cheaper, written as a table."""
+    s = Store(spark, root)
+    profiles, adds = A.lookup_profiles(_identities(s), s.users()), valid_adds(s.cart_events(), s.products())
+    periods = s.publish("price_history", build_price_history(flatten_feed(s.catalog_feed())))
+    return s.publish("price_drop_mails", price_drops.notify_price_drops(s.carts(), adds, profiles, s.products(), periods))
+
+
 def user_cart_values(spark: SparkSession, root: str) -> DataFrame:
     """Cart value per account over all sessions currently signed in as it."""
     s = Store(spark, root)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from basketry.operators import sketches as SK
 from basketry.operators import traffic as T
 from basketry.operators.carts import cart_values, positive_adds
 from basketry.operators.checkouts import audit_checkouts
+from basketry.operators.paths import frequent_paths, session_trails
 from basketry.plans.store import Store
 from basketry.sources.ingest import routed_page
 
@@ -70,9 +73,22 @@ def approx_cart_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return SK.value_quantiles(values, "subtotal")
 
 
+def _orders_and_pages(s: Store) -> tuple[DataFrame, DataFrame]:
+    """(session_id, seq) of the requests that placed an order, and every request once with its page."""
+    audited = audit_checkouts(s.cart_events(), s.products(), s.seq_width)
+    requests = s.raw_shop_requests().select("session_id", "seq", "ts", routed_page().alias("page")).dropDuplicates(["seq"])
+    return audited.filter("accepted").select("session_id", F.expr("seq div 2").alias("seq")), requests
+
+
 def split_visits(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Each session's visits, cut at long pauses, with landing and exit page and whether they led to an order."""
     s = Store(spark, root)
-    audited = audit_checkouts(s.cart_events(), s.products(), s.seq_width)
-    requests = s.raw_shop_requests().select("session_id", "seq", "ts", routed_page().alias("page")).dropDuplicates(["seq"])
-    return T.split_visits(requests, audited.filter("accepted").select(F.expr("seq div 2").alias("seq")), gap_minutes, s.seq_width)
+    ordered, requests = _orders_and_pages(s)
+    return T.split_visits(requests, ordered, gap_minutes, s.seq_width)
+
+
+def frequent_checkout_paths(spark: SparkSession, root: str, min_share: Fraction = Fraction(3, 10), least: int = 10) -> DataFrame:
+    """Which sequences of pages shoppers commonly follow on the way to an order, and how many follow them without one."""
+    s = Store(spark, root)
+    ordered, requests = _orders_and_pages(s)
+    return frequent_paths(session_trails(requests, ordered), min_share, least, s.seq_width)
