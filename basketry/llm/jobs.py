@@ -54,8 +54,8 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    """The toxicity classifier, trained on four fifths of the labelled documents."""
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    """The toxicity classifier, trained on four fifths of the labelled documents; one with several labels is toxic if any says so."""
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return toxicity.train_toxicity(docs.join(labels, "doc_id").filter(fold("doc_id", 5) != 0))
 

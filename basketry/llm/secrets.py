@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import re._constants as token
 import re._parser
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -113,6 +114,33 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return held.select("doc_id", F.array_compact(kinds).alias("kinds")).filter(F.size("kinds") > 0)
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each has items.
+
+    A fold copies its result at every step. Folding blocks, then the items of
+    each, keeps that short in texts with very many matches.
+    """
+    width = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), width)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda start: F.slice(items, start, width))
+
+
+def _with_starts(blocks: Column, end: Callable[[Column, Column], Column]) -> Column:
+    """Pairs (at, items) of each block with the place where it begins; ``end`` tells where a block begun at a place ends."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+
+    def follow(done: Column, items: Column) -> Column:
+        return F.struct(end(done["at"], items).alias("at"), F.array_append(done["starts"], done["at"]).alias("starts"))
+
+    starts = F.aggregate(blocks, start, follow, lambda done: done["starts"])
+    return F.zip_with(starts, blocks, lambda at, items: F.struct(at.alias("at"), items.alias("items")))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spans of a rule's matches: what lies between matches gives each one's place."""
     parts = F.arrays_zip(
@@ -120,17 +148,31 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    # The last gap has no match after it, so its match and value are null.
+    sizes = F.transform(
+        parts,
+        lambda part: F.struct(
+            F.length(part["gap"]).alias("gap"),
+            F.coalesce(F.length(part["match"]), F.lit(0)).alias("match"),
+            F.coalesce(F.length(part["value"]) >= rule.shortest, F.lit(False)).alias("counts"),
+        ),
+    )
+
+    def end(at: Column, items: Column) -> Column:
+        return F.aggregate(items, at, lambda at, part: at + part["gap"] + part["match"])
 
     def add(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        # The last gap has no match after it, so its value is null.
-        spans = F.when(F.length(part["value"]) >= rule.shortest, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        begin = done["at"] + part["gap"]
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), (begin + part["match"]).alias("end"), F.lit(rule.kind).alias("kind"))
+        spans = F.when(part["counts"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct((begin + part["match"]).alias("at"), spans.alias("spans"))
 
-    return F.aggregate(parts, start, add, lambda done: done["spans"])
+    def place(block: Column) -> Column:
+        start = F.struct(block["at"].alias("at"), F.array().cast(_SPAN).alias("spans"))
+        return F.aggregate(block["items"], start, add, lambda done: done["spans"])
+
+    placed = _once(sizes, lambda all_sizes: _once(_blocks(all_sizes), lambda blocks: _with_starts(blocks, end)))
+    return F.flatten(F.transform(placed, place))
 
 
 def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
@@ -172,15 +214,26 @@ def written_spans(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace each secret found by ``find_secrets`` in ``text`` by ``mark`` and drop ``secrets``; overlapping ones give one mark."""
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(done: Column, span: Column) -> Column:
-        before = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def end(at: Column, spans: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(spans, lambda s: s["end"])))
+
+    def clean_block(block: Column) -> Column:
+        # Only the block's own stretch of the text is searched for the places of its spans.
+        stretch = F.substring(text, block["at"] + 1, F.element_at(block["items"], -1)["start"] - block["at"])
+        return _once(stretch, lambda own: clean_spans(own, block))
+
+    def clean_spans(own: Column, block: Column) -> Column:
+        start = F.struct(block["at"].alias("at"), F.array().cast("array<string>").alias("parts"))
+
+        def cut(done: Column, span: Column) -> Column:
+            before = F.concat(F.substring(own, done["at"] - block["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+            parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before))).otherwise(done["parts"])
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
 
-    def close(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+        return F.aggregate(block["items"], start, cut, lambda done: F.array_join(done["parts"], ""))
 
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, close)).otherwise(text)
+    blocks = _once(_blocks(F.col("secrets")), lambda b: _with_starts(b, end))
+    rest = F.substring(text, end(F.lit(0), F.col("secrets")) + 1, F.length(text))
+    clean = F.when(F.size("secrets") > 0, F.concat(F.array_join(F.transform(blocks, clean_block), ""), rest)).otherwise(text)
     return docs.withColumn("text", clean).drop("secrets")
