@@ -32,16 +32,23 @@ from basketry.sources.versions import committed_versions, subfolders, write_vers
 
 _BATCH = "_batch"
 
+#: Bytes of log files that one micro-batch takes. A micro-batch has costs of its
+#: own, so their number follows the size of the log, not how many files it is in.
+BATCH_BYTES = 512 * 1024 * 1024
+
 
 # -- sources ------------------------------------------------------------------
-def read_log_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, schema, batch_bytes: int | None = None) -> DataFrame:
     """A request log read as a stream of files, oldest first.
 
+    A micro-batch takes files up to ``batch_bytes`` (``BATCH_BYTES`` by
+    default), and at least one.
+
     ``path`` is a folder of Parquet files or a single file. A file stream
     source lists folders, so a single file is named through a glob that
     matches only that file.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES).option("latestFirst", False)
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())

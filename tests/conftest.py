@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from basketry.streaming import jobs
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -41,3 +43,9 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(autouse=True)
+def small_batches(monkeypatch):
+    """Streams take their logs file by file, so that small logs make several micro-batches."""
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)

@@ -136,3 +136,14 @@ def test_rederived_streams_over_empty_logs_are_empty(spark, odd, job):
         if job == "stream_carts"
         else ["session_id", "seq", "ts", "n_items", "accepted"]
     )
+
+
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(1, PIECES), (1 << 30, 1)])
+def test_micro_batches_follow_the_size_of_a_log(spark, odd, monkeypatch, batch_bytes, batches):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", batch_bytes)
+    root = tempfile.mkdtemp(prefix="run-stream-size-")
+    split_logs(odd, root, PIECES)
+    folder = tempfile.mkdtemp(prefix="run-stream-job-", dir=root)
+    got = jobs.stream_decode_cart_requests(spark, root, folder)
+    assert as_set(got) == as_set(carts.decode_cart_requests(spark, odd))
+    assert len([n for n in os.listdir(f"{folder}/_checkpoint/commits") if n.isdigit()]) == batches
