@@ -1,8 +1,11 @@
+import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators.scan import running_aggregates
+from basketry.session import checkpoint_root, durable
 
 
 def brute_force(rows, inclusive):
@@ -38,3 +41,15 @@ def test_running_aggregates_refuse_unknown_kinds(spark):
     df = spark.createDataFrame([(1, 1, 1)], "g bigint, o bigint, a bigint")
     with pytest.raises(ValueError):
         running_aggregates(df, ["g"], "o", [("a", "x", "avg")])
+
+
+def test_stored_copies_are_compressed(spark):
+    def stored_bytes():
+        folder = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    rows = spark.range(20_000).select("id", F.lit("page " * 20).alias("text"), F.struct(F.col("id").alias("at")).alias("last"))
+    before = stored_bytes()
+    copy = durable(rows)
+    assert stored_bytes() - before < 20_000 * 100 / 5
+    assert sorted(copy.collect()) == sorted(rows.collect())
