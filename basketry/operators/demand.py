@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import utc_date
-from basketry.session import durable
+from basketry.session import checkpointed
 
 HELD_OUT_WEEKS = 4
 TUNING_WEEKS = 8
@@ -49,7 +49,7 @@ def forecast_demand(demand: DataFrame, products: DataFrame) -> DataFrame:
     ``demand`` comes from ``weekly_demand``; ``before`` is the demand of the
     week before. A forecast and the choice behind it use earlier weeks only.
     """
-    demand = demand.transform(durable)
+    demand = demand.transform(checkpointed)
     first_week = demand.agg(F.min("week")).first()[0]
     sums = [f"_sum{i}" for i in range(len(FADING))]
     weeks = F.explode(F.sequence(F.lit(-HELD_OUT_WEEKS - TUNING_WEEKS), F.lit(0))).alias("week")
@@ -61,10 +61,10 @@ def forecast_demand(demand: DataFrame, products: DataFrame) -> DataFrame:
     known = later.groupBy("id", "week").agg(
         F.sum(F.when(age == -1, F.col("demand"))).alias("demand"), F.sum(F.when(age == 0, F.col("demand"))).alias("before"), *faded
     )
-    rows = products.select("id", weeks).join(known, ["id", "week"], "left").na.fill(0).transform(durable)
+    rows = products.select("id", weeks).join(known, ["id", "week"], "left").na.fill(0).transform(checkpointed)
     means = rows.groupBy("week").agg(*[F.avg(s).alias(f"_mean{i}") for i, s in enumerate(sums)])
     rows = rows.join(means, "week").select("id", "week", "demand", "before", F.array(*_candidates(first_week)).alias("_all"))
-    rows = rows.transform(durable)
+    rows = rows.transform(checkpointed)
 
     # One row per week and candidate.
     missed = rows.select("week", "demand", F.posexplode("_all").alias("_choice", "_forecast"))
