@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from basketry import schemas
+from basketry.operators import orders as O
 from basketry.operators.scan import chunk_width
 from basketry.plans import catalog, orders
 from basketry.plans.store import Store
@@ -106,3 +107,23 @@ def test_signin_bursts_survive_a_restart_and_forget_old_hours(spark):
     query.awaitTermination()
     kept = [operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]]
     assert max(kept) < len(want) / 4
+
+
+def test_a_cart_that_is_ordered_often_is_not_copied_per_order(spark):
+    """The orders are made up for the test: one a day for 40 days, then two on the last day, without the lamp."""
+    start = dt.datetime(2026, 1, 5, 12, tzinfo=dt.timezone.utc)
+    days = [*range(40), 40, 40]
+    changes = [(1, 0, 7, 0, 2, 1), (1, 0, 8, 0, 1, 1), (1, 0, 8, 401, -1, -1)]
+    changes = spark.createDataFrame(changes, "session_id long, epoch long, product_id long, seq long, units long, lines long")
+    checkouts = [(1, 0, 10 * i + 10, start + dt.timedelta(days=day), None) for i, day in enumerate(days)]
+    checkouts = spark.createDataFrame(checkouts, "session_id long, epoch long, seq long, ts timestamp, shipping string")
+    held, numbered = O.held_lines(changes, checkouts, 100)
+    assert {tuple(r)[2:] for r in held.collect()} == {(7, 2, 0, 42), (8, 1, 0, 40)}
+    assert O.order_lines(held, numbered).count() == 82
+
+    products = spark.createDataFrame([(7, Decimal("1.50")), (8, Decimal("4.00"))], "id long, price decimal(12,2)")
+    rows = O.report_sales_levels(held, numbered, products, spark.createDataFrame([(8, "light")], "id long, category string")).collect()
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in rows}
+    assert found["all", None, None, None] == (42, 124, Decimal(286)) and found["category", None, "light", None] == (40, 40, Decimal(160))
+    assert found["day", (start + dt.timedelta(days=40)).date(), None, None] == (2, 4, Decimal(6))
+    assert len(rows) == len(found) == 1 + 41 + 2 * (2 + 41 + 40)
