@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import checkpointed, durable
+
 FEATURES = [
     "requests",
     "product_views",
@@ -33,32 +35,38 @@ FEATURES = [
 
 HOLDOUT_PERCENT = 20
 
-# Parts that a session's rows are dealt to, so that a very long session is many tasks' work.
-SESSION_PARTS = 64
-
 
-def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, valid: DataFrame) -> DataFrame:
+def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, valid: DataFrame, width: int) -> DataFrame:
     """Per-session behaviour before the session's first checkout attempt.
 
-    ``shop`` and ``account`` are the copy-free logs, ``events`` the cart
-    events and ``valid`` the valid adds among them. Cart event seqs are
-    mapped back to request seqs before comparing with the cut-off.
+    ``shop`` (session_id, seq, ts, page, product) and ``account``
+    (session_id, seq) are the copy-free logs, ``events`` the cart events and
+    ``valid`` the valid adds among them. Cart event seqs are mapped back to
+    request seqs before comparing with the cut-off. Rows meet the cut-off by
+    session and chunk of ``width`` seqs, so that a very long session is many
+    tasks' work and a short one has a row or two.
     """
+    shop, account = shop.transform(durable), account.transform(durable)
+    last = shop.select("session_id", "seq").unionByName(account.select("session_id", "seq")).groupBy("session_id").agg(F.max("seq").alias("_last"))
+    chunk = lambda c: F.expr(f"{c} div {int(width)}")
     first_try = (
         events.filter(F.col("op") == "checkout")
         .groupBy("session_id")
         .agg(F.min(F.expr("seq div 2")).alias("_cutoff"))
-        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SESSION_PARTS - 1))))
+        .join(last, "session_id")
+        .select("session_id", "_cutoff", F.explode(F.sequence(chunk("_cutoff"), chunk("_last"))).alias("_part"))
+        .transform(durable)
     )
 
     def before(df: DataFrame) -> DataFrame:
+        # Chunks before the one with the cut-off have no row to meet.
         return (
-            df.withColumn("_part", F.pmod(F.col("seq"), F.lit(SESSION_PARTS)).cast("int"))
+            df.withColumn("_part", chunk("seq"))
             .join(first_try, ["session_id", "_part"], "left")
             .filter(F.col("_cutoff").isNull() | (F.col("seq") < F.col("_cutoff")))
         )
 
-    page = F.coalesce(F.col("query").getItem("page"), F.lit("home"))
+    page = F.col("page")
     views = (
         before(shop)
         .groupBy("session_id", "_part")
@@ -79,7 +87,7 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
     viewed = (
         before(shop)
         .filter(page == "product")
-        .groupBy("session_id", F.col("query").getItem("id").alias("_pid"))
+        .groupBy("session_id", "product")
         .agg(F.lit(1).alias("_one"))
         .groupBy("session_id")
         .agg(F.count("*").alias("distinct_products_viewed"))
@@ -87,7 +95,7 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
     browsing = views.join(viewed, "session_id", "left")
     raw_seq = F.expr("seq div 2")
     cart = (
-        before(events.withColumn("seq", raw_seq))
+        before(events.select("session_id", raw_seq.alias("seq"), "op"))
         .groupBy("session_id", "_part")
         .agg(
             F.count(F.when(F.col("op") == "add", 1)).alias("adds"),
@@ -98,7 +106,7 @@ def session_features(shop: DataFrame, account: DataFrame, events: DataFrame, val
         .agg(*[F.sum(c).alias(c) for c in ("adds", "removes", "updates")])
     )
     good = (
-        before(valid.withColumn("seq", raw_seq))
+        before(valid.select("session_id", raw_seq.alias("seq"), "product_id"))
         .groupBy("session_id", "product_id")
         .agg(F.count("*").alias("_n"))
         .groupBy("session_id")
@@ -128,7 +136,8 @@ def holdout_flag(key: str = "session_id") -> F.Column:
 def checkout_propensity(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every session; ``labels`` holds (session_id, label 0/1)."""
     data = features.join(labels, "session_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
-    data = data.withColumn("holdout", holdout_flag())
+    # Read to fit the model and again to score.
+    data = data.withColumn("holdout", holdout_flag()).transform(checkpointed)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),

@@ -13,7 +13,8 @@ from basketry.operators.checkouts import audit_checkouts as _audit
 from basketry.operators.checkouts import daily_checkout_conversion as _daily
 from basketry.operators.cart_events import EVENT_COLUMNS
 from basketry.plans.store import Store
-from basketry.sources import read_version, write_version
+from basketry.sources import distinct_requests, read_version, write_version
+from basketry.sources.ingest import routed_page
 from basketry.sources.versions import committed_versions
 
 # Snapshot cutoff used by the batch change jobs: carts before it are the
@@ -160,7 +161,11 @@ def checkout_propensity(spark: SparkSession, root: str) -> DataFrame:
     events = s.cart_events()
     audited = _audit(events, s.products(), s.seq_width)
     labels = audited.groupBy("session_id").agg(F.max(F.col("accepted").cast("double")).alias("label"))
-    features = session_features(s.shop_requests(), s.account_requests(), events, C.valid_adds(events, s.products()))
+    product = F.col("query").getItem("id").alias("product")
+    shop = distinct_requests(s.raw_shop_requests().select("session_id", "seq", "ts", routed_page().alias("page"), product))
+    account = distinct_requests(s.raw_account_requests().select("session_id", "seq"))
+    # An event's seq is twice that of its request.
+    features = session_features(shop, account, events, C.valid_adds(events, s.products()), max(1, s.seq_width // 2))
     return s.publish("checkout_propensity", _score(features, labels))
 
 
