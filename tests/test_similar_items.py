@@ -10,7 +10,7 @@ import pytest
 
 from basketry.operators.baskets import basket_rules
 from basketry.operators.graph import connected_components
-from basketry.operators.similar_items import group_similar_items
+from basketry.operators.similar_items import group_similar_items, near_entries
 from basketry.plans import catalog
 from basketry.sources import read_table
 
@@ -60,6 +60,13 @@ def test_similar_items_equal_brute_force(spark):
     assert group_similar_items(frame.limit(0)).count() == 0
 
 
+def test_near_titles_alone_make_no_pairs(spark):
+    """In a large catalog most titles are near many others, so only pairs that share a word may be built."""
+    entries = [(i, f"mug {i:02}", [1000 + i], i) for i in range(100)] + [(100, "mug 07 x", [1007], 100), (101, "teapot 07", [1007], 101)]
+    frame = spark.createDataFrame(entries, "id long, title string, rare array<long>, label long")
+    assert {tuple(r) for r in near_entries(frame).collect()} == {(7, 100)}
+
+
 def test_similar_partner_items(spark, odd):
     frame = read_table(spark, odd, "partner_items")
     items = [(r.item_id, r.source, r.title, r.description) for r in frame.collect()]
