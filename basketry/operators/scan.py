@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from basketry.session import durable
 
+#: Rows of a group that one task scans, about.
+ROWS_PER_CHUNK = 1_000_000
+
 _CHUNK = "_chunk"
 _CARRY = "_carry"
 _TOTAL = "_total"
 
 
-def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000) -> int:
+def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
     """A chunk width in order units that holds about ``rows_per_chunk`` rows.
 
     Derived from the spread and count of the order column (one small

@@ -183,3 +183,10 @@ def test_views_of_one_unsorted_file(spark, odd):
     rows = views.stream_view_to_add(spark, odd).collect()
     want = views_and_adds(spark, odd)
     assert len(rows) == len(want) and {r.seq: (r.session_id, r.ts, r.product_id, r.add_seq, r.quantity) for r in rows} == want
+
+
+def test_steps_hold_one_place_per_page(spark):
+    """Steps are shuffled for every page that paths grow by, so they hold no page names."""
+    trail = spark.createDataFrame([(1, 1, "home", True), (1, 2, "cart", True), (1, 3, "home", True)], TRAIL)
+    steps = P.next_steps(trail, ["cart", "home"], 2)
+    assert {r.at: r.steps for r in steps.collect()} == {1: [2, 3], 2: [None, 3], 3: [None, None]}
