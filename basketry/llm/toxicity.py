@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,13 +138,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``predicted`` is 1 when the score is at least 0.5. Null and empty texts
     score what the model's intercept gives; repeated rows are scored each;
-    other columns are ignored.
+    other columns are ignored. Texts are unpacked one at a time, so a task
+    never holds a second copy of its batch.
     """
 
-    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = np.array([model.score(t) for t in batch["text"]], dtype=float)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "predicted": (score >= 0.5).astype(np.int32)})
+            score = np.array([model.score(t.as_py()) for t in batch["text"]], dtype=float)
+            predicted = (score >= 0.5).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score), pa.array(predicted)], ["doc_id", "score", "predicted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(scores, f"doc_id {kind}, score double, predicted int")
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(scores, f"doc_id {kind}, score double, predicted int")
