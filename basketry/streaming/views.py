@@ -32,20 +32,31 @@ def product_views(shop: DataFrame, products: DataFrame) -> DataFrame:
     return views.join(product_ids(products), "product_id", "left_semi").dropDuplicates(["seq", "ts"]).select("session_id", "seq", "ts", "product_id")
 
 
+#: As long as the time around an add in which its views can lie, so that they are in two slots at most.
+SLOT_SECONDS = 90 * 60
+
+
+def slot(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_seconds(ts) / SLOT_SECONDS)
+
+
 def adds_after_views(views: DataFrame, adds: DataFrame) -> DataFrame:
     """(seq, add_seq, quantity): each add within 30 minutes after a view of its product in its session.
 
     Both sides are streams. A later request of a session may carry a clock
-    that is up to an hour behind.
+    that is up to an hour behind. An add is looked up in the time slots that
+    its views can lie in, so that a session that keeps asking for one product
+    is not compared with its whole past.
     """
+    earliest, latest = F.col("ts") - F.expr("INTERVAL 30 MINUTES"), F.col("ts") + F.expr("INTERVAL 1 HOUR")
     a = adds.select(
         F.col("session_id").alias("_session"), F.col("product_id").alias("_product"), F.expr("seq div 2").alias("add_seq"),
-        F.col("ts").alias("_added"), "quantity",
+        F.col("ts").alias("_added"), "quantity", F.explode(F.array_distinct(F.array(slot(earliest), slot(latest)))).alias("_slot"),
     )
     same = (F.col("session_id") == F.col("_session")) & (F.col("product_id") == F.col("_product")) & (F.col("add_seq") > F.col("seq"))
     until = F.col("_added") <= F.col("ts") + F.expr("INTERVAL 30 MINUTES")
     since = F.col("_added") >= F.col("ts") - F.expr("INTERVAL 1 HOUR")
-    return views.join(a, same & until & since).select("seq", "add_seq", "quantity")
+    return views.join(a, same & (slot(F.col("ts")) == F.col("_slot")) & until & since).select("seq", "add_seq", "quantity")
 
 
 def stream_view_to_add(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:

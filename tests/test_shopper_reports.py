@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 import shutil
 import tempfile
 from collections import Counter, defaultdict
@@ -185,6 +186,24 @@ def test_views_of_one_unsorted_file(spark, odd):
     assert len(rows) == len(want) and {r.seq: (r.session_id, r.ts, r.product_id, r.add_seq, r.quantity) for r in rows} == want
 
 
+def test_adds_are_compared_with_views_of_their_time_only(spark):
+    """A session that keeps asking for one product is not compared with its whole past."""
+    start = dt.datetime(2026, 1, 5)
+    times = [start + dt.timedelta(minutes=m) for m in (0, 29, 30, 31, 59, 60, 89, 90, 91, 119, 120, 121, 150, 300)]
+    seen = spark.createDataFrame([(1, i, t, 7) for i, t in enumerate(times)], views.VIEWS_SCHEMA)
+    adds = spark.createDataFrame([(1, 2 * i + 1, t, 7, i) for i, t in enumerate(times[::-1])], "session_id long, seq long, ts timestamp, product_id long, quantity long")
+    got = views.adds_after_views(seen, adds)
+    near = lambda v, a: -dt.timedelta(hours=1) <= a - v <= dt.timedelta(minutes=30)
+    assert as_rows(got) == sorted((i, j, j) for i, v in enumerate(times) for j, a in enumerate(times[::-1]) if j > i and near(v, a))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    keys = re.search(r"Join \[([^\]]*)\]", plan).group(1)
+    assert len(re.findall(r"session_id#|product_id#|unix_seconds", keys)) == 3
+
+
+def as_rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
 def test_steps_hold_one_place_per_page(spark):
     """Steps are shuffled for every page that paths grow by, so they hold no page names."""
     trail = spark.createDataFrame([(1, 1, "home", True), (1, 2, "cart", True), (1, 3, "home", True)], TRAIL)
