@@ -32,23 +32,31 @@ from basketry.sources.versions import committed_versions, subfolders, write_vers
 
 _BATCH = "_batch"
 
-#: Bytes of log files that one micro-batch takes. A micro-batch has costs of its
-#: own, so their number follows the size of the log, not how many files it is in.
-BATCH_BYTES = 512 * 1024 * 1024
+#: Bytes of log files that one micro-batch of any stream takes; None: all that have
+#: arrived. Every micro-batch commits all state stores and reads the history of the
+#: sessions it touches, so a long log in many micro-batches costs its length squared.
+BATCH_BYTES: int | None = None
+
+#: The same for streams that forget requests as time passes. They do so between
+#: micro-batches, so these bound the requests held at once.
+FORGETFUL_BATCH_BYTES = 512 * 1024 * 1024
 
 
 # -- sources ------------------------------------------------------------------
 def read_log_stream(spark: SparkSession, path: str, schema, batch_bytes: int | None = None) -> DataFrame:
     """A request log read as a stream of files, oldest first.
 
-    A micro-batch takes files up to ``batch_bytes`` (``BATCH_BYTES`` by
-    default), and at least one.
+    A micro-batch takes files up to ``batch_bytes`` and ``BATCH_BYTES``, where
+    they are set, and at least one.
 
     ``path`` is a folder of Parquet files or a single file. A file stream
     source lists folders, so a single file is named through a glob that
     matches only that file.
     """
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES).option("latestFirst", False)
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    limits = [n for n in (batch_bytes, BATCH_BYTES) if n]
+    if limits:
+        reader = reader.option("maxBytesPerTrigger", min(limits))
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -57,12 +65,12 @@ def read_log_stream(spark: SparkSession, path: str, schema, batch_bytes: int | N
     return reader.parquet(path)
 
 
-def shop_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_log_stream(spark, table_path(root, "shop_requests"), schemas.SHOP_REQUESTS)
+def shop_stream(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
+    return read_log_stream(spark, table_path(root, "shop_requests"), schemas.SHOP_REQUESTS, batch_bytes)
 
 
-def account_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_log_stream(spark, table_path(root, "account_requests"), schemas.ACCOUNT_REQUESTS)
+def account_stream(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
+    return read_log_stream(spark, table_path(root, "account_requests"), schemas.ACCOUNT_REQUESTS, batch_bytes)
 
 
 def cart_event_stream(shop: DataFrame, account: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -203,7 +211,7 @@ def stream_signin_bursts(spark: SparkSession, root: str, run_folder: str | None
     them is spread over tasks; the report adds these counts up.
     """
     run = run_folder or new_run_folder(spark, "stream-signin-bursts")
-    signins = account_stream(spark, root).filter(F.col("op") == "signin")
+    signins = account_stream(spark, root, FORGETFUL_BATCH_BYTES).filter(F.col("op") == "signin")
     out = f"{run}/refused"
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from basketry.operators.cart_events import decode_shop_requests
 from basketry.operators.carts import product_ids, valid_adds
 from basketry.session import new_run_folder
 from basketry.sources import read_products
-from basketry.streaming.jobs import run_until_caught_up, shop_stream
+from basketry.streaming.jobs import FORGETFUL_BATCH_BYTES, run_until_caught_up, shop_stream
 
 VIEWS_SCHEMA = "session_id long, seq long, ts timestamp, product_id long"
 ADDS_SCHEMA = "seq long, add_seq long, quantity long"
@@ -73,10 +73,13 @@ def stream_view_to_add(spark: SparkSession, root: str, run_folder: str | None =
         run_until_caught_up(writer, f"{run}/_checkpoint_{name}")
         return spark.read.schema(schema).parquet(f"{run}/{name}")
 
+    def requests() -> DataFrame:
+        return timely_requests(shop_stream(spark, root, FORGETFUL_BATCH_BYTES))
+
     def views() -> DataFrame:
-        return product_views(timely_requests(shop_stream(spark, root)), products)
+        return product_views(requests(), products)
 
-    adds = valid_adds(decode_shop_requests(timely_requests(shop_stream(spark, root))), products).dropDuplicates(["seq", "ts"])
+    adds = valid_adds(decode_shop_requests(requests()), products).dropDuplicates(["seq", "ts"])
     seen = append(views(), "views", VIEWS_SCHEMA)
     followed = append(adds_after_views(views(), adds), "adds", ADDS_SCHEMA)
     first = followed.groupBy("seq").agg(F.min(F.struct("add_seq", "quantity")).alias("_add"))

@@ -147,3 +147,18 @@ def test_micro_batches_follow_the_size_of_a_log(spark, odd, monkeypatch, batch_b
     got = jobs.stream_decode_cart_requests(spark, root, folder)
     assert as_set(got) == as_set(carts.decode_cart_requests(spark, odd))
     assert len([n for n in os.listdir(f"{folder}/_checkpoint/commits") if n.isdigit()]) == batches
+
+
+def test_only_streams_that_forget_requests_take_a_long_log_in_parts(spark, odd, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", None)
+    monkeypatch.setattr(jobs, "FORGETFUL_BATCH_BYTES", 1)
+    root = tempfile.mkdtemp(prefix="run-stream-parts-")
+    split_logs(odd, root, PIECES)
+
+    def batches(job):
+        folder = tempfile.mkdtemp(prefix="run-stream-job-", dir=root)
+        job(spark, root, folder)
+        return len([n for n in os.listdir(f"{folder}/_checkpoint/commits") if n.isdigit()])
+
+    assert batches(jobs.stream_decode_cart_requests) == 1
+    assert batches(jobs.stream_signin_bursts) >= PIECES
